@@ -38,6 +38,8 @@ def _norm_value(v):
         return v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "item"):
