@@ -22,13 +22,19 @@ def landed_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, table: str, declared: bool = True) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, table: str, declared: bool = True,
+                recursive: bool = False) -> DataFrame:
     """One landed table.  With ``declared`` the declared schema fixes the types
-    of known fields; otherwise the files' own schema is used as is."""
+    of known fields; otherwise the files' own schema is used as is.  With
+    ``recursive`` every file below the table folder is read, without
+    interpreting sub-folders as partitions."""
     path = landed_path(root, table)
     reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if declared:
-        found = spark.read.parquet(path).schema
+        probe = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+        found = probe.parquet(path).schema
         reader = reader.schema(widen(LANDED_SCHEMAS[table], found))
     return reader.parquet(path)
 
@@ -57,12 +63,12 @@ class Landed:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, runs=None, orgs=None,
-             declared: bool = True) -> "Landed":
+             declared: bool = True, recursive: bool = False) -> "Landed":
         """Read all seven tables; ``runs``/``orgs`` become filters that Parquet
         pushes down to row-group statistics."""
         frames = {}
         for attr, table in cls.TABLES.items():
-            df = read_landed(spark, root, table, declared)
+            df = read_landed(spark, root, table, declared, recursive)
             frames[attr] = restrict(df, runs=runs, orgs=orgs)
         return cls(**frames)
 
@@ -86,3 +92,22 @@ def restrict(df: DataFrame, runs=None, orgs=None) -> DataFrame:
         orgs = [orgs] if isinstance(orgs, str) else list(orgs)
         df = df.where(F.col("_org").isin(orgs))
     return df
+
+
+def stream_landed(spark: SparkSession, root: str, table: str, max_files_per_trigger=None):
+    """One landed table as a stream of arriving files, with the declared
+    schema widened by the files already there.  A table folder is watched
+    as is; a single ``<table>.parquet`` file is watched through its parent
+    folder with a file-name filter."""
+    from reviewlake.session import path_exists
+    path = landed_path(root, table)
+    found = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(widen(LANDED_SCHEMAS[table], found))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root.rstrip("/"))
