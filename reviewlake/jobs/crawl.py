@@ -365,3 +365,17 @@ SELECT c._org, c._run, c._repo, c.number, c.comments::BIGINT AS comments,
 FROM counts c
 JOIN firsts f ON f._org = c._org AND f._run = c._run AND f._repo = c._repo AND f.number = c.number
 JOIN repo_order o ON o._org = c._org AND o._run = c._run AND o.name = c._repo"""
+
+
+def team_access_summary(spark: SparkSession, root: str) -> DataFrame:
+    """For each team, how many in-scope repositories it can access at each
+    permission level, per crawl."""
+    land = landed(spark, root)
+    return T.team_access_summary(land.repositories, land.teams)
+
+
+TEAM_ACCESS_SUMMARY_SQL = "WITH " + SCOPE_CTES + """
+SELECT _org, _run, team_id, permission, count(*)::BIGINT AS repos FROM (
+  SELECT DISTINCT t._org, t._run, t.id AS team_id, t.permission, t._repo FROM team_list t
+  JOIN scope_repos r ON r._org = t._org AND r._run = t._run AND r._repo = t._repo)
+GROUP BY ALL"""

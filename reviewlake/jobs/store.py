@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.jobs.common import STORED_CTES
+from reviewlake.jobs.common import STORED_CTES, stored
 from reviewlake.operators import quality as Q
 from reviewlake.operators.activity import contributor_activity as activity_counts
 from reviewlake.operators.clean import clean_members
@@ -47,7 +47,7 @@ UNION ALL SELECT 'comment', _org, id{run}, _repo FROM stored_comments"""
 def ingest_upsert_runs(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every landed crawl in run order into the six stored tables and
     list the stored entities with the run of their copy."""
-    store = I.ingest(spark, root, new_output_dir(spark, "store"))
+    store = I.ingest(spark, root, new_output_dir(spark, "store"), version_per_run=True)
     return stored_index(store.read())
 
 
@@ -104,11 +104,11 @@ def ingest_restart_after_stop(spark: SparkSession, root: str, stop_after: int =
             raise StopRequested(label)
 
     try:
-        I.ingest(spark, root, out, on_step=stop_once)
+        I.ingest(spark, root, out, on_step=stop_once, version_per_run=True)
     except StopRequested:
         pass
-    I.ingest(spark, root, out)
-    store = I.ingest(spark, root, out)
+    I.ingest(spark, root, out, version_per_run=True)
+    store = I.ingest(spark, root, out, version_per_run=True)
     return stored_index(store.read())
 
 
@@ -179,10 +179,9 @@ SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM i WHERE i._org = e._org AND i.id
 
 
 def contributor_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Publish per-contributor activity counts for the charting tool: ingest,
-    count from the published tables, write the activity table."""
-    store = I.ingest(spark, root, new_output_dir(spark, "store"))
-    tables = store.read()
+    """Publish per-contributor activity counts for the charting tool: count
+    the stored PRs, reviews and comments and write the activity table."""
+    tables = stored(spark, root)
     out = new_output_dir(spark, "dashboard")
     activity_counts(tables.pulls, tables.reviews, tables.comments).write.parquet(out)
     return spark.read.parquet(out)

@@ -93,3 +93,13 @@ def running_comment_tally(repos: DataFrame, pulls: DataFrame, comments: DataFram
                       "comments", out="running")
     return out.select(*RUN_KEYS, "_repo", F.col("_pull_number").alias("number"), "comments",
                       "running")
+
+
+def team_access_summary(repos: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per crawl, team and permission: the number of in-scope repositories
+    the team is listed under with that permission (repeated rows once)."""
+    pairs = (teams.join(scope_repo_names(repos), REPO_KEYS, "left_semi")
+             .select(*RUN_KEYS, F.col("id").alias("team_id"), "permission", "_repo")
+             .distinct())
+    return pairs.groupBy(*RUN_KEYS, "team_id", "permission").agg(
+        F.count(F.lit(1)).alias("repos"))

@@ -62,10 +62,14 @@ def apply_run(current: Entities | None, incoming: Entities) -> Entities:
 
 
 def ingest(spark: SparkSession, landed_root: str, store_root: str, runs=None,
-           validate: bool = True, on_step=None) -> Store:
+           validate: bool = True, on_step=None, version_per_run: bool = False) -> Store:
     """Apply every landed run (or ``runs``) not yet published, in ascending
     order, to the store at ``store_root``; returns the store.
 
+    Pending runs are merged in one pass and published as one version: since
+    the highest run wins per id, that equals applying them one by one, at
+    the cost of one table rewrite instead of one per run.  With
+    ``version_per_run`` each run gets its own version instead.
     ``on_step(label)`` is called after each table write and publication,
     which lets callers report progress."""
     store = Store(spark, store_root)
@@ -74,15 +78,14 @@ def ingest(spark: SparkSession, landed_root: str, store_root: str, runs=None,
         land = validated(land)
     todo = landed_runs(land) if runs is None else sorted(runs)
     applied = set(store.applied_runs())
-    for run in todo:
-        if run in applied:
-            continue
+    pending = [r for r in todo if r not in applied]
+    batches = [[r] for r in pending] if version_per_run else ([pending] if pending else [])
+    for batch in batches:
         current = store.read()
-        land_run = land.map(lambda attr, df, r=run: restrict(df, runs=[r]))
-        merged = apply_run(current, stage_run(land_run))
+        land_runs = land.map(lambda attr, df, rs=tuple(batch): restrict(df, runs=list(rs)))
+        merged = apply_run(current, stage_run(land_runs))
         version = (store.latest() or 0) + 1
-        store.write_version(merged, version, run, on_step)
-        applied.add(run)
+        store.write_version(merged, version, batch, on_step)
     return store
 
 

@@ -43,17 +43,17 @@ class Store:
             return None
 
     def _published(self) -> list[tuple[int, int]]:
-        """(version, run) of every published version, oldest first."""
+        """(version, run) for every run applied by a published version."""
         commits = self._commits()
         if commits is None:
             return []
-        complete = (commits.groupBy("v").agg(F.count_distinct("entity").alias("n"),
-                                            F.max("run").alias("run"))
+        complete = (commits.groupBy("v").agg(F.count_distinct("entity").alias("n"))
                     .where(F.col("n") == len(ENTITY_KINDS)))
-        return sorted((int(r["v"]), int(r["run"])) for r in complete.collect())
+        applied = commits.join(complete, "v", "left_semi").select("v", "run").distinct()
+        return sorted((int(r["v"]), int(r["run"])) for r in applied.collect())
 
     def published_versions(self) -> list[int]:
-        return [v for v, _ in self._published()]
+        return sorted({v for v, _ in self._published()})
 
     def applied_runs(self) -> list[int]:
         """Runs whose ingest has been published."""
@@ -72,9 +72,9 @@ class Store:
                   for k in ENTITY_KINDS}
         return Entities(**frames)
 
-    def write_version(self, tables: Entities, version: int, run: int, on_step=None) -> None:
+    def write_version(self, tables: Entities, version: int, runs, on_step=None) -> None:
         """Write all six tables as ``version`` (the result of applying
-        ``run``), then publish it.  Table folders of an unpublished attempt
+        ``runs``), then publish it.  Table folders of an unpublished attempt
         are overwritten; a published version is never written again."""
         if version in self.published_versions():
             return
@@ -82,7 +82,8 @@ class Store:
         for kind, df in tables.items():
             path = self.table_path(kind, version)
             df.write.mode("overwrite").parquet(path)
-            counts.append((kind, self.spark.read.parquet(path).count(), run))
+            rows = self.spark.read.parquet(path).count()
+            counts += [(kind, rows, int(run)) for run in runs]
             if on_step:
                 on_step(f"write {kind} v={version}")
         record = self.spark.createDataFrame(counts, "entity string, rows bigint, run bigint")

@@ -8,7 +8,7 @@ NAMES = ["flatten_pages", "scan_members", "scan_repositories", "scan_teams", "sc
          "filter_pull_state", "order_repositories", "repo_pulls", "repo_teams", "attach_detail",
          "pull_reviews", "pull_comments", "latest_by_id", "member_count", "repo_count",
          "teams_per_repo", "pull_count", "review_count", "reviews_per_pull",
-         "running_pull_tally", "running_comment_tally"]
+         "running_pull_tally", "running_comment_tally", "team_access_summary"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
