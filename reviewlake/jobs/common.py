@@ -14,12 +14,15 @@ def landed(spark: SparkSession, root: str, runs=None) -> Landed:
 
 
 def stored(spark: SparkSession, root: str) -> Entities:
-    return stored_entities(landed(spark, root))
+    """Stored entities for reports.  Reports read only fields that cleaning
+    keeps, so they skip the cleaning expressions, and PR, review and comment
+    authors carry just their id and login."""
+    return stored_entities(landed(spark, root), clean=False, people=("id", "login"))
 
 
 def stored_with_detail(spark: SparkSession, root: str):
     land = landed(spark, root)
-    s = stored_entities(land)
+    s = stored_entities(land, clean=False, people=("id", "login"))
     return s, stored_pulls_with_detail(land, s)
 
 

@@ -53,12 +53,23 @@ class Entities:
         return [(kind, self.of(kind)) for kind in ENTITY_KINDS]
 
 
-def scoped_entities(landed: Landed, clean: bool = True) -> Entities:
+def narrow_people(df: DataFrame, fields=("id", "login"), column: str = "user") -> DataFrame:
+    """Replace the ``user`` object by one holding only ``fields`` (null when
+    the user has no id).  Selecting nested fields this early lets Parquet
+    read just them; a whole object would otherwise be carried through the
+    keep-last shuffle."""
+    slim = F.struct(*[F.col(f"{column}.{f}").alias(f) for f in fields])
+    return df.withColumn(column, F.when(F.col(f"{column}.id").isNotNull(), slim))
+
+
+def scoped_entities(landed: Landed, clean: bool = True, people=None) -> Entities:
     """All in-scope rows of every crawl, copies included, cleaned by rule.
 
     Teams carry ``repo_id`` and ``repo_seq`` of the repository they were
     listed under; ``details`` holds in-scope detail rows, uncleaned, to be
-    nested into their PR."""
+    nested into their PR.  With ``people`` (field names), the authors of PRs,
+    reviews and comments keep only those fields, for reports that count
+    per contributor."""
     repos = landed.repositories
     members = landed.members
     repositories = filter_private(repos)
@@ -74,6 +85,8 @@ def scoped_entities(landed: Landed, clean: bool = True) -> Entities:
         pulls = C.clean_pull_people(pulls)
         reviews = C.clean_reviews(reviews)
         comments = C.clean_comments(comments)
+    if people:
+        pulls, reviews, comments = (narrow_people(df, people) for df in (pulls, reviews, comments))
     return Entities(members, repositories, teams, pulls, reviews, comments, details)
 
 
@@ -91,9 +104,10 @@ def reduce_to_stored(scoped: Entities) -> Entities:
     )
 
 
-def stored_entities(landed: Landed, clean: bool = True) -> Entities:
-    """The stored copy of every entity after ingesting all runs of ``landed``."""
-    return reduce_to_stored(scoped_entities(landed, clean))
+def stored_entities(landed: Landed, clean: bool = True, people=None) -> Entities:
+    """The stored copy of every entity after ingesting all runs of ``landed``
+    (``people``: see ``scoped_entities``)."""
+    return reduce_to_stored(scoped_entities(landed, clean, people))
 
 
 def with_detail(pulls: DataFrame, details: DataFrame, pull_names=None, clean: bool = True,
