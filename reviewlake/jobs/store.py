@@ -223,3 +223,16 @@ def _checks_sql() -> str:
 
 
 VALIDATE_LANDED_ROWS_SQL = _checks_sql()
+
+
+def export_documents(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The cleaned stored entities as (index, id, body) JSON documents,
+    written as JSON Lines per collection under a new folder and read back."""
+    from reviewlake.plans.export import export_all, write_documents
+    land = I.validated(Landed.read(spark, root))
+    docs = export_all(I.stage_run(land), prefix)
+    out = new_output_dir(spark, "documents")
+    write_documents(docs, out)
+    back = spark.read.schema("value string").text(out)
+    return back.select(F.from_json("value", "index string, id bigint, body string").alias("d")
+                       ).select("d.*")
