@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _RN = "__rn"
 
@@ -44,9 +45,13 @@ def upsert_by_id(existing: DataFrame, incoming: DataFrame, keys=("_org", "id"),
     its incoming copy, a new key is added, an unseen key is kept.
 
     Incoming copies of one key are reduced to one first (``incoming_order``
-    picks, first wins).  A field the incoming copy lacks is null in the
+    picks, first wins; by default all other columns, so the pick is
+    deterministic).  A field the incoming copy lacks is null in the
     result, never filled from the old copy."""
     keys = list(keys)
-    batch = keep_first(incoming, keys, list(incoming_order) or keys)
+    order = list(incoming_order) or [
+        f.name for f in incoming.schema.fields
+        if f.name not in keys and not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    batch = keep_first(incoming, keys, order or keys)
     kept = existing.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True)
