@@ -250,8 +250,7 @@ def latest_by_id(spark: SparkSession, root: str) -> DataFrame:
     written last, from the least recently updated repository."""
     land = landed(spark, root)
     teams = S.scoped_teams(land.repositories, land.teams)
-    kept = keep_first(teams, ["_org", "_run", "id"],
-                      [F.col("repo_seq").desc(), "_page", "_pos"])
+    kept = keep_first(teams, ["_org", "_run", "id"], [*S.last_written_team(), "_page", "_pos"])
     return kept.select("_org", "_run", F.col("id").alias("team_id"), "name", "permission",
                        "_repo")
 

@@ -77,12 +77,29 @@ def scoped_children(repos: DataFrame, pulls: DataFrame, children: DataFrame) ->
     return children.join(scoped_pull_keys(repos, pulls), PULL_KEYS, "left_semi")
 
 
-def scoped_teams(repos: DataFrame, teams: DataFrame) -> DataFrame:
-    """Team rows listed under in-scope repositories, with the repository's
-    ``repo_seq`` and id (copies included)."""
-    ordered = order_repositories(repos).select(
-        *RUN_KEYS, F.col("name").alias("_repo"), F.col("id").alias("repo_id"), "repo_seq")
-    return teams.join(ordered, REPO_KEYS, "inner")
+def scoped_teams(repos: DataFrame, teams: DataFrame, with_seq: bool = False) -> DataFrame:
+    """Team rows listed under in-scope repositories (copies included), with
+    the repository's id and ``updated_at`` as ``repo_id`` and
+    ``repo_updated_at``; ``with_seq`` also adds its ``repo_seq``.
+
+    Within a crawl, the copy of a team written last comes from the
+    repository visited last: order by ``repo_updated_at`` ascending (nulls
+    first), then ``repo_id`` descending, and the first row is that copy."""
+    if with_seq:
+        info = order_repositories(repos).select(
+            *RUN_KEYS, F.col("name").alias("_repo"), F.col("id").alias("repo_id"),
+            F.col("updated_at").alias("repo_updated_at"), "repo_seq")
+    else:
+        info = (filter_private(repos).groupBy(*RUN_KEYS, F.col("name").alias("_repo"))
+                .agg(F.max("id").alias("repo_id"),
+                     F.max("updated_at").alias("repo_updated_at")))
+    return teams.join(info, REPO_KEYS, "inner")
+
+
+def last_written_team() -> list:
+    """Sort keys putting the team copy a crawl writes last first (see
+    ``scoped_teams``)."""
+    return [F.col("repo_updated_at").asc_nulls_first(), F.col("repo_id").desc()]
 
 
 def repo_pulls(repos: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -96,7 +113,7 @@ def repo_pulls(repos: DataFrame, pulls: DataFrame) -> DataFrame:
 def repo_teams(repos: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per (in-scope repository, team) pair with the team's
     permission on it and the repository's ``repo_seq``."""
-    scoped = scoped_teams(repos, teams)
+    scoped = scoped_teams(repos, teams, with_seq=True)
     return (scoped.groupBy(*REPO_KEYS, F.col("id").alias("team_id"))
             .agg(F.max("permission").alias("permission"), F.max("repo_seq").alias("repo_seq")))
 

@@ -16,15 +16,13 @@ plan that reads two columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators import clean as C
 from reviewlake.operators.latest import latest_run_copy
-from reviewlake.operators.scope import (PULL_KEYS, filter_private, scoped_children,
-                                        scoped_pulls, scoped_teams)
+from reviewlake.operators.scope import (PULL_KEYS, filter_private, last_written_team,
+                                        scoped_children, scoped_pulls, scoped_teams)
 from reviewlake.schemas import CONTEXT_COLUMNS
 from reviewlake.sources.landed import Landed
 
@@ -34,17 +32,31 @@ ENTITY_TABLES = {"member": "members", "repository": "repositories", "team": "tea
 LISTED = ["_page", "_pos"]
 
 
-@dataclass
 class Entities:
-    """Six entity DataFrames (in-scope copies, or stored copies)."""
-
-    members: DataFrame
-    repositories: DataFrame
-    teams: DataFrame
-    pulls: DataFrame
-    reviews: DataFrame
-    comments: DataFrame
-    details: DataFrame | None = None
+    """Six entity DataFrames (in-scope copies, or stored copies), plus the
+    in-scope details.  A table given as a zero-argument function is built on
+    first use, so a report that needs three entities plans three."""
+
+    FIELDS = ("members", "repositories", "teams", "pulls", "reviews", "comments", "details")
+
+    def __init__(self, members=None, repositories=None, teams=None, pulls=None, reviews=None,
+                 comments=None, details=None):
+        given = dict(members=members, repositories=repositories, teams=teams, pulls=pulls,
+                     reviews=reviews, comments=comments, details=details)
+        self._values = {}
+        self._loaders = {}
+        for attr, value in given.items():
+            if callable(value):
+                self._loaders[attr] = value
+            else:
+                self._values[attr] = value
+
+    def __getattr__(self, attr):
+        if attr.startswith("_") or attr not in Entities.FIELDS:
+            raise AttributeError(attr)
+        if attr not in self._values:
+            self._values[attr] = self._loaders.pop(attr)()
+        return self._values[attr]
 
     def of(self, kind: str) -> DataFrame:
         return getattr(self, ENTITY_TABLES[kind])
@@ -65,42 +77,46 @@ def narrow_people(df: DataFrame, fields=("id", "login"), column: str = "user") -
 def scoped_entities(landed: Landed, clean: bool = True, people=None) -> Entities:
     """All in-scope rows of every crawl, copies included, cleaned by rule.
 
-    Teams carry ``repo_id`` and ``repo_seq`` of the repository they were
-    listed under; ``details`` holds in-scope detail rows, uncleaned, to be
-    nested into their PR.  With ``people`` (field names), the authors of PRs,
-    reviews and comments keep only those fields, for reports that count
-    per contributor."""
-    repos = landed.repositories
-    members = landed.members
-    repositories = filter_private(repos)
-    teams = scoped_teams(repos, landed.teams)
-    pulls = scoped_pulls(repos, landed.pulls)
-    reviews = scoped_children(repos, landed.pulls, landed.reviews)
-    comments = scoped_children(repos, landed.pulls, landed.comments)
-    details = scoped_children(repos, landed.pulls, landed.details)
-    if clean:
-        members = C.clean_members(members)
-        repositories = C.clean_repositories(repositories)
-        teams = C.clean_teams(teams)
-        pulls = C.clean_pull_people(pulls)
-        reviews = C.clean_reviews(reviews)
-        comments = C.clean_comments(comments)
-    if people:
-        pulls, reviews, comments = (narrow_people(df, people) for df in (pulls, reviews, comments))
-    return Entities(members, repositories, teams, pulls, reviews, comments, details)
+    Teams carry ``repo_id``, ``repo_updated_at`` and ``repo_seq`` of the
+    repository they were listed under; ``details`` holds in-scope detail
+    rows, uncleaned, to be nested into their PR.  With ``people`` (field
+    names), the authors of PRs, reviews and comments keep only those fields,
+    for reports that count per contributor."""
+    def build(entity, cleaner=None, authored=False):
+        def make():
+            df = entity()
+            if clean and cleaner is not None:
+                df = cleaner(df)
+            if people and authored:
+                df = narrow_people(df, people)
+            return df
+        return make
+
+    return Entities(
+        members=build(lambda: landed.members, C.clean_members),
+        repositories=build(lambda: filter_private(landed.repositories), C.clean_repositories),
+        teams=build(lambda: scoped_teams(landed.repositories, landed.teams), C.clean_teams),
+        pulls=build(lambda: scoped_pulls(landed.repositories, landed.pulls), C.clean_pull_people,
+                    authored=True),
+        reviews=build(lambda: scoped_children(landed.repositories, landed.pulls, landed.reviews),
+                      C.clean_reviews, authored=True),
+        comments=build(lambda: scoped_children(landed.repositories, landed.pulls,
+                                               landed.comments), C.clean_comments, authored=True),
+        details=lambda: scoped_children(landed.repositories, landed.pulls, landed.details),
+    )
 
 
 def reduce_to_stored(scoped: Entities) -> Entities:
     """One copy per (_org, id): the highest run's, as described above."""
     return Entities(
-        members=latest_run_copy(scoped.members, then=LISTED),
-        repositories=latest_run_copy(scoped.repositories, then=LISTED),
-        teams=latest_run_copy(scoped.teams, then=[F.col("repo_seq").desc(), *LISTED])
-        .drop("repo_seq", "repo_id"),
-        pulls=latest_run_copy(scoped.pulls, then=LISTED),
-        reviews=latest_run_copy(scoped.reviews, then=LISTED),
-        comments=latest_run_copy(scoped.comments, then=LISTED),
-        details=scoped.details,
+        members=lambda: latest_run_copy(scoped.members, then=LISTED),
+        repositories=lambda: latest_run_copy(scoped.repositories, then=LISTED),
+        teams=lambda: latest_run_copy(scoped.teams, then=[*last_written_team(), *LISTED])
+        .drop("repo_updated_at", "repo_id"),
+        pulls=lambda: latest_run_copy(scoped.pulls, then=LISTED),
+        reviews=lambda: latest_run_copy(scoped.reviews, then=LISTED),
+        comments=lambda: latest_run_copy(scoped.comments, then=LISTED),
+        details=lambda: scoped.details,
     )
 
 

@@ -10,8 +10,6 @@ fields are still carried through.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,23 +31,29 @@ def read_landed(spark: SparkSession, root: str, table: str, declared: bool = Tru
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if declared:
-        probe = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
-        found = probe.parquet(path).schema
-        reader = reader.schema(widen(LANDED_SCHEMAS[table], found))
+        reader = reader.schema(widen(LANDED_SCHEMAS[table], _found_schema(spark, path, recursive)))
     return reader.parquet(path)
 
 
-@dataclass
+_SCHEMAS: dict = {}
+
+
+def _found_schema(spark: SparkSession, path: str, recursive: bool):
+    """Schema of the files under ``path``.  Landed batch tables are read many
+    times per session, so their schema is remembered; growing folders
+    (``recursive``) are probed every time."""
+    key = (path, recursive)
+    if recursive or key not in _SCHEMAS:
+        probe = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+        _SCHEMAS[key] = probe.parquet(path).schema
+    return _SCHEMAS[key]
+
+
 class Landed:
-    """The seven landed tables of one root, optionally limited to some runs."""
+    """The seven landed tables of one root, optionally limited to some runs.
 
-    members: DataFrame
-    repositories: DataFrame
-    teams: DataFrame
-    pulls: DataFrame
-    details: DataFrame
-    reviews: DataFrame
-    comments: DataFrame
+    Tables are read on first use, so a job touching four tables lists and
+    plans four."""
 
     TABLES = {
         "members": "member_list",
@@ -61,20 +65,40 @@ class Landed:
         "comments": "comment_list",
     }
 
+    def __init__(self, members=None, repositories=None, teams=None, pulls=None, details=None,
+                 reviews=None, comments=None):
+        given = dict(members=members, repositories=repositories, teams=teams, pulls=pulls,
+                     details=details, reviews=reviews, comments=comments)
+        self._values = {}
+        self._loaders = {}
+        for attr, value in given.items():
+            if callable(value):
+                self._loaders[attr] = value
+            else:
+                self._values[attr] = value
+
+    def __getattr__(self, attr):
+        if attr.startswith("_") or attr not in Landed.TABLES:
+            raise AttributeError(attr)
+        if attr not in self._values:
+            self._values[attr] = self._loaders.pop(attr)()
+        return self._values[attr]
+
     @classmethod
     def read(cls, spark: SparkSession, root: str, runs=None, orgs=None,
              declared: bool = True, recursive: bool = False) -> "Landed":
-        """Read all seven tables; ``runs``/``orgs`` become filters that Parquet
-        pushes down to row-group statistics."""
-        frames = {}
-        for attr, table in cls.TABLES.items():
-            df = read_landed(spark, root, table, declared, recursive)
-            frames[attr] = restrict(df, runs=runs, orgs=orgs)
-        return cls(**frames)
+        """Read the seven tables (each when first used); ``runs``/``orgs``
+        become filters that Parquet pushes down to row-group statistics."""
+        def loader(table):
+            return lambda: restrict(read_landed(spark, root, table, declared, recursive),
+                                    runs=runs, orgs=orgs)
+        return cls(**{attr: loader(table) for attr, table in cls.TABLES.items()})
 
     def map(self, fn) -> "Landed":
-        """Apply ``fn(attr, df)`` to every table."""
-        return Landed(**{a: fn(a, getattr(self, a)) for a in self.TABLES})
+        """Apply ``fn(attr, df)`` to every table, lazily."""
+        def loader(attr):
+            return lambda: fn(attr, getattr(self, attr))
+        return Landed(**{a: loader(a) for a in self.TABLES})
 
     def table(self, name: str) -> DataFrame:
         """Look up by landed table name (``pull_list``) or attribute (``pulls``)."""
