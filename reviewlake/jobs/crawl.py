@@ -16,27 +16,31 @@ from reviewlake.sources.scan import LIST_KEYS, flatten_pages as _flatten
 # ---------------------------------------------------------------- scans
 
 
-def _scan(spark: SparkSession, root: str, table: str, columns) -> DataFrame:
+def _scan(spark: SparkSession, root: str, table: str, columns,
+          seq_last: bool = False) -> DataFrame:
     items = read_landed(spark, root, table)
     keys = LIST_KEYS[table]
     narrow = items.select(*keys, "_page", "_pos", "id", *[c for c in columns if c not in keys])
-    return _flatten(narrow, keys).select(*keys, "_page", "_pos", "id", "seq", *columns)
+    order = [*columns, "seq"] if seq_last else ["seq", *columns]
+    return _flatten(narrow, keys).select(*keys, "_page", "_pos", "id", *order)
 
 
-def _scan_sql(table: str, columns) -> str:
+def _scan_sql(table: str, columns, seq_last: bool = False) -> str:
     keys = ", ".join(LIST_KEYS[table])
     extra = "".join(f", {c}" for c in columns)
-    return (f"SELECT {keys}, _page, _pos, id, row_number() OVER (PARTITION BY {keys} "
-            f"ORDER BY _page, _pos, id) AS seq{extra} FROM {table}")
+    seq = f"row_number() OVER (PARTITION BY {keys} ORDER BY _page, _pos, id) AS seq"
+    if seq_last:
+        return f"SELECT {keys}, _page, _pos, id{extra}, {seq} FROM {table}"
+    return f"SELECT {keys}, _page, _pos, id, {seq}{extra} FROM {table}"
 
 
 def flatten_pages(spark: SparkSession, root: str) -> DataFrame:
     """Paged PR list responses as items that keep their page and position,
     numbered in the order the crawler saw them."""
-    return _scan(spark, root, "pull_list", ["number"])
+    return _scan(spark, root, "pull_list", ["number"], seq_last=True)
 
 
-FLATTEN_PAGES_SQL = _scan_sql("pull_list", ["number"])
+FLATTEN_PAGES_SQL = _scan_sql("pull_list", ["number"], seq_last=True)
 
 
 def scan_members(spark: SparkSession, root: str) -> DataFrame:
