@@ -46,8 +46,12 @@ UNION ALL SELECT 'comment', _org, id{run}, _repo FROM stored_comments"""
 
 def ingest_upsert_runs(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every landed crawl in run order into the six stored tables and
-    list the stored entities with the run of their copy."""
-    store = I.ingest(spark, root, new_output_dir(spark, "store"), version_per_run=True)
+    list the stored entities with the run of their copy.
+
+    Runs not yet applied are merged in one pass and published as one version
+    (the highest run wins per id, so this equals applying them one by one);
+    ``ingest_restart_after_stop`` exercises the one-version-per-run path."""
+    store = I.ingest(spark, root, new_output_dir(spark, "store"))
     return stored_index(store.read())
 
 

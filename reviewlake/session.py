@@ -22,8 +22,12 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "reviewlake",
                   shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra: dict | None = None,
+                  fallback_checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``fallback_checkpoint_dir`` is used for checkpoints only when the
+    cluster's configuration names no ``spark.checkpoint.dir``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -35,28 +39,34 @@ def build_session(master: str | None = None, app_name: str = "reviewlake",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if fallback_checkpoint_dir and not _configured_dir(spark):
+        spark.sparkContext.setCheckpointDir(fallback_checkpoint_dir)
     return spark
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder in effect: the configured one, else the one set
+    on the context (a subfolder of what was passed to ``setCheckpointDir``)."""
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate or published tables put them here, so
     every executor can read them back after a lost task or a restart.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = _configured_dir(spark)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by "
                 "all executors (for example an HDFS or object-store path)")
         # Local mode runs every task on this machine, so a local folder is
-        # shared by all of them; remember it for later jobs of the session.
-        path = tempfile.mkdtemp(prefix="reviewlake-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        # shared by all of them; the context remembers it for later jobs.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlake-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

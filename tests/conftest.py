@@ -15,10 +15,7 @@ def data_dir() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="reviewlake-tests-")
     session = build_session("local[4]", app_name="reviewlake-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+                            extra={"spark.driver.memory": "4g"}, fallback_checkpoint_dir=scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
