@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.jobs.common import STORED_CTES, stored, stored_with_detail
+from reviewlake.jobs.common import STORED_CTES, landed, stored, stored_with_detail
 from reviewlake.operators import activity as A
+from reviewlake.operators.scope import scoped_teams
 
 
 def contributor_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -299,3 +300,77 @@ ORPHAN_REVIEW_LINKS_SQL = "WITH " + STORED_CTES + """
 SELECT c._org, c.id AS comment_id, c.pull_request_review_id FROM stored_comments c
 WHERE c.pull_request_review_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM stored_reviews r WHERE r._org = c._org AND r.id = c.pull_request_review_id)"""
+
+
+def review_rounds_per_pull(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored PR: how many changes were requested before its first
+    approval, and when that approval came."""
+    s = stored(spark, root)
+    return A.review_rounds_per_pull(s.pulls, s.reviews)
+
+
+REVIEW_ROUNDS_PER_PULL_SQL = "WITH " + STORED_CTES + """,
+submitted AS (
+  SELECT _org, _repo, _pull_number, state, submitted_at FROM stored_reviews
+  WHERE submitted_at IS NOT NULL),
+approval AS (
+  SELECT _org, _repo, _pull_number, min(submitted_at) AS first_approved_at
+  FROM submitted WHERE state = 'APPROVED' GROUP BY ALL),
+rounds AS (
+  SELECT s._org, s._repo, s._pull_number,
+         count(*) FILTER (WHERE s.state = 'CHANGES_REQUESTED' AND
+           (a.first_approved_at IS NULL OR s.submitted_at < a.first_approved_at)) AS rounds
+  FROM submitted s LEFT JOIN approval a
+    ON a._org = s._org AND a._repo = s._repo AND a._pull_number = s._pull_number
+  GROUP BY ALL)
+SELECT p._org, p._repo, p.number, coalesce(r.rounds, 0)::BIGINT AS rounds, a.first_approved_at
+FROM stored_pulls p
+LEFT JOIN rounds r ON r._org = p._org AND r._repo = p._repo AND r._pull_number = p.number
+LEFT JOIN approval a ON a._org = p._org AND a._repo = p._repo AND a._pull_number = p.number"""
+
+
+def reviewer_load_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer and UTC month: reviews submitted and the distinct PRs and
+    repositories they covered, to spot overloaded reviewers."""
+    return A.reviewer_load_by_month(stored(spark, root).reviews)
+
+
+REVIEWER_LOAD_BY_MONTH_SQL = "WITH " + STORED_CTES + """
+SELECT "user".id AS user_id, date_trunc('month', timezone('UTC', submitted_at))::DATE AS month,
+       count(*)::BIGINT AS reviews,
+       count(DISTINCT (_org, _repo, _pull_number))::BIGINT AS pulls,
+       count(DISTINCT (_org, _repo))::BIGINT AS repos
+FROM stored_reviews
+WHERE "user".id IS NOT NULL AND submitted_at IS NOT NULL
+GROUP BY ALL"""
+
+
+def team_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and permission: the in-scope repositories the team can access
+    and the stored PRs, reviews and comments on them."""
+    land = landed(spark, root)
+    s = stored(spark, root)
+    teams = scoped_teams(land.repositories, land.teams)
+    return A.team_activity(A.team_access(teams), s.pulls, s.reviews, s.comments)
+
+
+TEAM_ACTIVITY_SQL = "WITH " + STORED_CTES + """,
+scoped_teams AS (
+  SELECT t._org, t._run, t.id AS team_id, t._repo, max(t.permission) AS permission
+  FROM team_list t
+  WHERE EXISTS (SELECT 1 FROM scope_repos r
+                WHERE r._org = t._org AND r._run = t._run AND r._repo = t._repo)
+  GROUP BY ALL),
+access AS (
+  SELECT _org, team_id, _repo, permission FROM scoped_teams
+  QUALIFY row_number() OVER (PARTITION BY _org, team_id, _repo ORDER BY _run DESC) = 1),
+items AS (
+  SELECT 'pulls' AS kind, _org, _repo FROM stored_pulls
+  UNION ALL SELECT 'reviews', _org, _repo FROM stored_reviews
+  UNION ALL SELECT 'comments', _org, _repo FROM stored_comments)
+SELECT a._org, a.team_id, a.permission, count(DISTINCT a._repo)::BIGINT AS repos,
+       count(i.kind) FILTER (WHERE i.kind = 'pulls')::BIGINT AS pulls,
+       count(i.kind) FILTER (WHERE i.kind = 'reviews')::BIGINT AS reviews,
+       count(i.kind) FILTER (WHERE i.kind = 'comments')::BIGINT AS comments
+FROM access a LEFT JOIN items i ON i._org = a._org AND i._repo = a._repo
+GROUP BY ALL"""

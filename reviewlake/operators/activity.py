@@ -286,3 +286,71 @@ def orphan_review_links(reviews: DataFrame, comments: DataFrame) -> DataFrame:
     known = reviews.select("_org", F.col("id").alias("pull_request_review_id"))
     return linked.join(known, ["_org", "pull_request_review_id"], "left_anti").select(
         "_org", "comment_id", "pull_request_review_id")
+
+
+def review_rounds_per_pull(pulls: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per stored PR: ``rounds``, the submitted CHANGES_REQUESTED reviews
+    before its first APPROVED review (all of them when it has none), and
+    ``first_approved_at``.  Reviews are grouped by their PR once; the first
+    approval is a window minimum over that same partitioning, so the count
+    needs no second shuffle of the reviews."""
+    key = ["_org", "_repo", "_pull_number"]
+    submitted = reviews.where(F.col("submitted_at").isNotNull()).select(
+        *key, "state", "submitted_at")
+    per_pull = Window.partitionBy(*key)
+    approved_at = F.when(F.col("state") == "APPROVED", F.col("submitted_at"))
+    marked = submitted.withColumn("first_approved_at", F.min(approved_at).over(per_pull))
+    before = (F.col("state") == "CHANGES_REQUESTED") & (
+        F.col("first_approved_at").isNull() | (F.col("submitted_at") < F.col("first_approved_at")))
+    rounds = (marked.groupBy(*key)
+              .agg(F.count_if(before).alias("rounds"),
+                   F.min("first_approved_at").alias("first_approved_at")))
+    base = pulls.select("_org", "_repo", F.col("number").alias("_pull_number"))
+    return (base.join(rounds, key, "left")
+            .select("_org", "_repo", F.col("_pull_number").alias("number"),
+                    F.coalesce("rounds", F.lit(0)).cast("bigint").alias("rounds"),
+                    "first_approved_at"))
+
+
+def reviewer_load_by_month(reviews: DataFrame) -> DataFrame:
+    """Per reviewer and UTC month of submission: reviews submitted, distinct
+    PRs and distinct repositories reviewed.  Pending reviews (no submission
+    time) and reviews without a user id are skipped.  Distinct counts are
+    planned as a first aggregation on (reviewer, month, PR), which spreads a
+    reviewer with a large share of all reviews over many tasks."""
+    rows = (reviews.where(_uid().isNotNull() & F.col("submitted_at").isNotNull())
+            .select(_uid().alias("user_id"),
+                    F.trunc(F.to_date("submitted_at"), "month").alias("month"),
+                    "_org", "_repo", "_pull_number"))
+    return (rows.groupBy("user_id", "month")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_distinct("_org", "_repo", "_pull_number").alias("pulls"),
+                 F.count_distinct("_org", "_repo").alias("repos")))
+
+
+def team_access(teams: DataFrame) -> DataFrame:
+    """(_org, team_id, _repo, permission): the repositories each team can
+    access, from in-scope team listings, each pair as of the highest crawl
+    that listed it (copies within one crawl agree)."""
+    latest = Window.partitionBy("_org", "team_id", "_repo").orderBy(F.col("_run").desc())
+    pairs = (teams.groupBy("_org", "_run", F.col("id").alias("team_id"), "_repo")
+             .agg(F.max("permission").alias("permission")))
+    return (pairs.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1)
+            .select("_org", "team_id", "_repo", "permission"))
+
+
+def team_activity(access: DataFrame, pulls, reviews, comments) -> DataFrame:
+    """Per (org, team, permission): the repositories the team can access at
+    that permission and the stored PRs, reviews and comments on them.
+
+    Items are first counted per repository, so the join that fans each
+    repository out to its teams carries one row per repository, never one
+    per item."""
+    parts = [df.select("_org", "_repo", F.lit(kind).alias("kind"))
+             for kind, df in (("pulls", pulls), ("reviews", reviews), ("comments", comments))]
+    per_repo = (parts[0].unionByName(parts[1]).unionByName(parts[2])
+                .groupBy("_org", "_repo").agg(*_kind_counts()))
+    joined = access.join(per_repo, ["_org", "_repo"], "left")
+    return (joined.groupBy("_org", "team_id", "permission")
+            .agg(F.count(F.lit(1)).alias("repos"),
+                 *[F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias(k) for k in KINDS]))

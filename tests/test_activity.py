@@ -23,6 +23,9 @@ CASES = [
     (J.inactive_members, J.INACTIVE_MEMBERS_SQL),
     (J.outside_contributors, J.OUTSIDE_CONTRIBUTORS_SQL),
     (J.orphan_review_links, J.ORPHAN_REVIEW_LINKS_SQL),
+    (J.review_rounds_per_pull, J.REVIEW_ROUNDS_PER_PULL_SQL),
+    (J.reviewer_load_by_month, J.REVIEWER_LOAD_BY_MONTH_SQL),
+    (J.team_activity, J.TEAM_ACTIVITY_SQL),
 ]
 
 
