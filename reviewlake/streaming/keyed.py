@@ -1,0 +1,98 @@
+"""Per-key stream state: keep the best copy of each entity as copies arrive
+in any order, and publish only the changes to counts that depend on it.
+
+A count such as "comments per repository and day" depends on one copy of
+each comment id: the copy from the highest crawl (then the first listed).
+Copies of one id can arrive in any order and in different micro-batches, so
+the stream keeps, per (_org, id), the copy counted so far in Structured
+Streaming state.  When a better copy arrives, the stream emits -1 for the
+cell of the old copy and +1 for the cell of the new one; otherwise it emits
+nothing.  Each micro-batch sums its changes per cell and writes them under
+its batch id; a replayed batch overwrites its own folder, so every batch
+counts once.  Readers add up all batches' changes.
+
+The work per micro-batch grows with the rows that arrive in it, not with the
+rows already seen: state lookups are by key, and the change log holds at most
+one row per touched cell and batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from reviewlake.session import path_exists
+
+COPY_STATE = "_run long, _page int, _pos int, _repo string, day date"
+CELL_CHANGE = "_org string, _repo string, day date, change long"
+# Largest value a missing page or position sorts as: after every listed one.
+_LAST = 2 ** 31
+
+
+def _rank(run, page, pos, day, repo) -> tuple:
+    """Sort key of a copy: higher crawl first, then smaller page and position;
+    day and repository only break exact ties, so the pick never depends on
+    arrival order."""
+    def known(v):
+        return _LAST if v is None or pd.isna(v) else int(v)
+    return (-int(run), known(page), known(pos), str(day), str(repo))
+
+
+def _native(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def best_copy_changes(key: tuple, frames: Iterator[pd.DataFrame],
+                      state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one (_org, id): compare the best arriving copy with the copy in
+    state and emit the cell changes (see the module docstring)."""
+    org = key[0]
+    rows = pd.concat(list(frames), ignore_index=True)
+    ranks = [_rank(r, p, q, d, s) for r, p, q, d, s in
+             zip(rows["_run"], rows["_page"], rows["_pos"], rows["day"], rows["_repo"])]
+    best = rows.iloc[min(range(len(ranks)), key=ranks.__getitem__)]
+    incoming = (int(best["_run"]), _native(best["_page"]), _native(best["_pos"]),
+                best["_repo"], best["day"])
+    changes = []
+    if state.exists:
+        held = state.get
+        if _rank(*held[:3], held[4], held[3]) <= _rank(*incoming[:3], incoming[4], incoming[3]):
+            return
+        changes.append((org, held[3], held[4], -1))
+    changes.append((org, incoming[3], incoming[4], 1))
+    state.update(incoming)
+    yield pd.DataFrame(changes, columns=["_org", "_repo", "day", "change"])
+
+
+def daily_changes(comments: DataFrame) -> DataFrame:
+    """Cell changes of "comments per (_org, _repo, UTC day of created_at)",
+    one copy per (_org, id), from a stream of comment rows."""
+    copies = comments.select("_org", "id", "_run", "_page", "_pos", "_repo",
+                             F.to_date("created_at").alias("day"))
+    return (copies.groupBy("_org", "id")
+            .applyInPandasWithState(best_copy_changes, CELL_CHANGE, COPY_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def write_changes(log: str, keys):
+    """A ``foreachBatch`` handler that sums a batch's changes per cell and
+    writes them under ``log/batch=<id>`` (a replay overwrites its folder)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summed = (batch.groupBy(*keys).agg(F.sum("change").alias("change"))
+                  .where(F.col("change") != 0))
+        summed.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    return handle
+
+
+def read_counts(spark: SparkSession, log: str, keys, schema: str, name: str) -> DataFrame:
+    """Current counts per cell: every batch's changes added up; cells whose
+    count fell to zero are left out."""
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], f"{schema}, {name} bigint")
+    changes = spark.read.schema(f"{schema}, change bigint").parquet(log)
+    return (changes.groupBy(*keys).agg(F.sum("change").cast("bigint").alias(name))
+            .where(F.col(name) > 0))
