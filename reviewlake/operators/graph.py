@@ -46,6 +46,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, keys=(),
     then jumps each label to its own label, so labels travel along paths in
     logarithmically many rounds."""
     keys = list(keys)
+    # Every round joins the edges; materialise them once so a round does not
+    # re-run the scans, joins and de-duplication they come from.
+    edges = _cut(edges.select(*keys, "src", "dst"))
     labels = _cut(vertices.select(*keys, "v").distinct().withColumn("component", F.col("v")))
     for _ in range(max_rounds):
         from_neighbours = (edges.join(labels.withColumnRenamed("v", "src"), [*keys, "src"])
