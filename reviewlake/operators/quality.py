@@ -157,6 +157,21 @@ def membership_changes(members: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
+# JSON rendering used for row digests: every null written out, so values
+# cannot shift between fields, and timestamps to the microsecond.
+_DIGEST_JSON = {"ignoreNullFields": "false",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def row_digest(fields) -> Column:
+    """SHA-256 of the named columns rendered as JSON: equal exactly when every
+    field is equal (nulls equal to nulls), at any depth.  Comparing digests
+    lets a join shuffle 64 characters per row instead of whole records,
+    long texts included."""
+    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]), _DIGEST_JSON)
+    return F.sha2(doc, 256)
+
+
 def entity_changes(older: dict[str, DataFrame], newer: dict[str, DataFrame]) -> DataFrame:
     """Per entity kind: ids only in the newer crawl (added), only in the older
     (removed_or_unseen), in both with any differing entity field (changed),
@@ -166,11 +181,11 @@ def entity_changes(older: dict[str, DataFrame], newer: dict[str, DataFrame]) ->
         new = newer[kind]
         fields = [c for c in old.columns
                   if c not in CONTEXT_COLUMNS and c not in ("repo_seq", "repo_id")]
-        a = old.select("_org", "id", F.struct(*[F.col(f"`{c}`") for c in fields]).alias("__old"))
-        b = new.select("_org", "id", F.struct(*[F.col(f"`{c}`") for c in fields]).alias("__new"))
+        a = old.select("_org", "id", row_digest(fields).alias("__old"))
+        b = new.select("_org", "id", row_digest(fields).alias("__new"))
         status = (F.when(F.col("__old").isNull(), F.lit("added"))
                   .when(F.col("__new").isNull(), F.lit("removed_or_unseen"))
-                  .when(F.col("__old").eqNullSafe(F.col("__new")), F.lit("same"))
+                  .when(F.col("__old") == F.col("__new"), F.lit("same"))
                   .otherwise(F.lit("changed")))
         parts.append(a.join(b, ["_org", "id"], "full_outer")
                      .select(F.lit(kind).alias("kind"), status.alias("status")))

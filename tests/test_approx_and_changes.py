@@ -85,3 +85,30 @@ def test_entity_changes_match_brute_force(spark, roots, scale):
                 "same": sum(1 for k in old.keys() & new.keys() if old[k] == new[k])}
         for status, n in want.items():
             assert got.get((kind, status), 0) == n, (kind, status)
+
+
+def test_row_digest_tells_apart_what_equality_does(spark):
+    """Digests are equal exactly when the rows are: a null moved to another
+    field, a nested null moved, a microsecond, or an empty string against a
+    null all count as changes; identical rows with nulls are equal."""
+    import datetime as dt
+
+    from reviewlake.operators.quality import row_digest
+
+    t = dt.datetime(2024, 5, 1, 12, 0, 0, 1)
+    schema = "k int, a string, b string, u struct<x:string,y:string>, at timestamp"
+    rows = [
+        (1, None, "x", ("p", None), t),
+        (2, "x", None, ("p", None), t),               # null moved to the other field
+        (3, None, "x", (None, "p"), t),               # nested null moved
+        (4, None, "x", ("p", None), t + dt.timedelta(microseconds=1)),
+        (5, "", "x", ("p", None), t),                 # empty string, not null
+        (6, None, "x", ("p", None), t),               # same as row 1
+        (7, None, "x", None, t),                      # null object
+    ]
+    df = spark.createDataFrame(rows, schema)
+    digests = {r["k"]: r["d"] for r in
+               df.select("k", row_digest(["a", "b", "u", "at"]).alias("d")).collect()}
+    assert digests[1] == digests[6]
+    others = [digests[k] for k in (1, 2, 3, 4, 5, 7)]
+    assert len(set(others)) == len(others)
