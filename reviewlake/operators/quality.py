@@ -21,12 +21,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+# JSON rendering used for row digests: every null written out, so values
+# cannot shift between fields, and timestamps to the microsecond.
+_DIGEST_JSON = {"ignoreNullFields": "false",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def row_digest(fields) -> Column:
+    """SHA-256 of the named columns rendered as JSON: equal exactly when every
+    field is equal (nulls equal to nulls), at any depth.  Comparing digests
+    lets a join shuffle 64 characters per row instead of whole records,
+    long texts included."""
+    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]), _DIGEST_JSON)
+    return F.sha2(doc, 256)
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per landed table and crawl: all rows, and rows that are exact copies of
-    another row (nested values and nulls compared too)."""
+    another row (nested values and nulls compared too).  Rows are grouped by
+    their digest, so the shuffle carries one short value per row instead of
+    the whole row with its texts."""
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        copies = (df.groupBy(*RUN_KEYS, row_digest(df.columns).alias("__digest"))
+                  .agg(F.count(F.lit(1)).alias("__copies")))
         parts.append(copies.groupBy(*RUN_KEYS).agg(
             F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("__distinct"))
             .select(F.lit(name).alias("table"), *RUN_KEYS, F.col("rows").cast("bigint"),
@@ -157,21 +175,6 @@ def membership_changes(members: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
-# JSON rendering used for row digests: every null written out, so values
-# cannot shift between fields, and timestamps to the microsecond.
-_DIGEST_JSON = {"ignoreNullFields": "false",
-                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def row_digest(fields) -> Column:
-    """SHA-256 of the named columns rendered as JSON: equal exactly when every
-    field is equal (nulls equal to nulls), at any depth.  Comparing digests
-    lets a join shuffle 64 characters per row instead of whole records,
-    long texts included."""
-    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]), _DIGEST_JSON)
-    return F.sha2(doc, 256)
-
-
 def entity_changes(older: dict[str, DataFrame], newer: dict[str, DataFrame]) -> DataFrame:
     """Per entity kind: ids only in the newer crawl (added), only in the older
     (removed_or_unseen), in both with any differing entity field (changed),
