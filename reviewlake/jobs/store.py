@@ -210,7 +210,7 @@ def validate_landed_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _checks_sql() -> str:
+def _validation_sql() -> str:
     parts = []
     for t in Landed.TABLES.values():
         checks = [("null_id", "id IS NULL"), ("null_context", "_org IS NULL OR _run IS NULL")]
@@ -226,7 +226,7 @@ def _checks_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-VALIDATE_LANDED_ROWS_SQL = _checks_sql()
+VALIDATE_LANDED_ROWS_SQL = _validation_sql()
 
 
 def export_documents(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
