@@ -2,29 +2,51 @@
 reports read only the nested fields they use."""
 
 import contextlib
+import inspect
 import io
 
 import pytest
 
-from reviewlake.jobs import activity, cleaning, crawl, quality
+from reviewlake.jobs import activity, cleaning, crawl, graphs, quality
 
-JOBS = [activity.contributor_activity, activity.repository_activity,
-        activity.reviewer_author_pairs, activity.top_contributors_per_org,
-        activity.lines_changed_per_contributor, crawl.running_comment_tally,
-        crawl.scan_comments, crawl.attach_detail, cleaning.clean_pull_diff,
-        quality.duplicate_landed_rows, quality.out_of_scope_children]
+
+def report_jobs():
+    """Every job ``(spark, root) -> DataFrame`` of the report, scan,
+    cleaning, quality and graph modules."""
+    jobs = []
+    for module in (activity, cleaning, crawl, graphs, quality):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "root"]):
+                jobs.append(fn)
+    return jobs
+
+
+JOBS = report_jobs()
+
+# Physical operators that would mean rows leave the JVM for Python, or that
+# every row meets every other row.
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Pandas",
+             "InArrow", "PythonUDF")
 
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_every_report_module_is_covered():
+    names = {j.__name__ for j in JOBS}
+    assert {"contributor_activity", "team_activity", "collaboration_components",
+            "duplicate_landed_rows", "running_comment_tally", "clean_pull_diff"} <= names
+    assert len(JOBS) >= 60
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_or_cartesian(spark, roots, job):
     plan = plan_text(job(spark, roots["sf0.001"]))
-    for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
-               "ArrowEvalPython", "FlatMapGroupsInPandas"):
-        assert op not in plan
+    for op in FORBIDDEN:
+        assert op not in plan, op
 
 
 def test_activity_reads_only_user_id_and_login(spark, roots):
