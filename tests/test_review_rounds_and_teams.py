@@ -90,3 +90,45 @@ def test_team_activity_uses_latest_listing_and_counts_per_repository(spark):
         ("o", 8, "pull", 2, 2, 3, 0),
         ("p", 7, "pull", 1, 1, 0, 0),
     ]
+
+
+def brute_force_rounds(pulls, reviews):
+    """Review rounds by direct definition, one PR at a time."""
+    out = {}
+    for org, repo, number in pulls:
+        mine = [(s, t) for o, r, n, s, t, _ in reviews
+                if (o, r, n) == (org, repo, number) and t is not None]
+        approvals = [t for s, t in mine if s == "APPROVED"]
+        first = min(approvals) if approvals else None
+        rounds = sum(1 for s, t in mine
+                     if s == "CHANGES_REQUESTED" and (first is None or t < first))
+        out[(org, repo, number)] = (rounds, first)
+    return out
+
+
+STATES = ["APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED", "PENDING"]
+
+
+def review_rows():
+    from hypothesis import strategies as st
+    hour = st.one_of(st.none(), st.integers(0, 6).map(at))
+    return st.lists(st.tuples(st.sampled_from(["o", "p"]), st.sampled_from(["r", "s"]),
+                              st.integers(1, 3), st.sampled_from(STATES), hour,
+                              st.none()), max_size=25)
+
+
+def test_rounds_match_brute_force_on_random_reviews(spark):
+    from hypothesis import given, settings
+
+    pulls = [(o, r, n) for o in ("o", "p") for r in ("r", "s") for n in (1, 2, 3)]
+    pulls_df = spark.createDataFrame(pulls, PULLS)
+
+    @settings(max_examples=15, deadline=None)
+    @given(review_rows())
+    def check(reviews):
+        df = spark.createDataFrame(reviews, REVIEWS)
+        got = {(r["_org"], r["_repo"], r["number"]): (r["rounds"], r["first_approved_at"])
+               for r in A.review_rounds_per_pull(pulls_df, df).collect()}
+        assert got == brute_force_rounds(pulls, reviews)
+
+    check()
