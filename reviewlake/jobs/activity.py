@@ -206,7 +206,7 @@ SELECT _org, _repo, rank::INTEGER AS rank, path, comments FROM (
   FROM counts) WHERE rank <= 5"""
 
 # The end of the second crawl: the default reference time for PR ages.
-DEFAULT_AS_OF = dt.datetime(2025, 2, 3, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 2, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def stale_open_pulls(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.functions.dates import utc_month
+
 KINDS = ("pulls", "reviews", "comments")
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -89,7 +91,7 @@ def contributor_activity_by_month(pulls, reviews, comments) -> DataFrame:
     """The same counts per contributor and calendar month (UTC) of the event;
     reviews never submitted (pending) have no month and are skipped."""
     acts = events(pulls, reviews, comments, times=True).where(F.col("at").isNotNull())
-    return (acts.groupBy("user_id", F.trunc(F.to_date("at"), "month").alias("month"))
+    return (acts.groupBy("user_id", utc_month("at").alias("month"))
             .agg(*_kind_counts())
             .select("user_id", "month", "pulls", "reviews", "comments", _total()))
 
@@ -171,7 +173,7 @@ def approx_distinct_contributors(pulls, reviews, comments, lg_config_k: int = 16
     mode; about 0.4% standard error beyond with the default size)."""
     acts = (events(pulls, reviews, comments, "_org", times=True)
             .where(F.col("at").isNotNull())
-            .withColumn("month", F.trunc(F.to_date("at"), "month")))
+            .withColumn("month", utc_month("at")))
     return (acts.groupBy("_org", "month")
             .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
             .select("_org", "month",
@@ -320,7 +322,7 @@ def reviewer_load_by_month(reviews: DataFrame) -> DataFrame:
     reviewer with a large share of all reviews over many tasks."""
     rows = (reviews.where(_uid().isNotNull() & F.col("submitted_at").isNotNull())
             .select(_uid().alias("user_id"),
-                    F.trunc(F.to_date("submitted_at"), "month").alias("month"),
+                    utc_month("submitted_at").alias("month"),
                     "_org", "_repo", "_pull_number"))
     return (rows.groupBy("user_id", "month")
             .agg(F.count(F.lit(1)).alias("reviews"),

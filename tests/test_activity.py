@@ -33,3 +33,23 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, roots, job, sql, scale):
     assert_same(job(spark, roots[scale]), roots[scale], sql)
+
+
+TIME_ZONE_CASES = [
+    (J.contributor_activity_by_month, J.CONTRIBUTOR_ACTIVITY_BY_MONTH_SQL),
+    (J.reviewer_load_by_month, J.REVIEWER_LOAD_BY_MONTH_SQL),
+    (J.stale_open_pulls, J.STALE_OPEN_PULLS_SQL),
+]
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+@pytest.mark.parametrize("job,sql", TIME_ZONE_CASES, ids=[c[0].__name__ for c in TIME_ZONE_CASES])
+def test_calendar_results_are_utc_in_any_session_zone(spark, roots, job, sql, zone):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, zone)
+    try:
+        df = job(spark, roots["odd"])
+        assert_same(df, roots["odd"], sql)
+    finally:
+        spark.conf.set(key, before)
