@@ -1,10 +1,10 @@
 """Graph computations as iterated joins: connected components and
 parent-chain resolution.
 
-Both run a small number of rounds (logarithmic in the graph's diameter or
-chain length), each a join plus an aggregation over the whole vertex set.
-The state of every round is checkpointed into the session's shared folder,
-so lineage stays short and a lost executor only recomputes one round.
+Both run a small number of rounds (logarithmic in the size of a component or
+the length of a chain), each made of joins and aggregations.  The state of
+every round is written to the session's shared folder, so lineage stays short
+and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import shared_dir
+from reviewlake.session import new_output_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame, label: str = "graph") -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: its lineage ends
+    there, and its size estimate is that of the files."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def undirected_edges(edges: DataFrame, a: str = "src", b: str = "dst", keys=()) -> DataFrame:
@@ -35,41 +37,53 @@ def undirected_edges(edges: DataFrame, a: str = "src", b: str = "dst", keys=())
             .unionByName(pairs.select(*keys, F.col("hi").alias("src"), F.col("lo").alias("dst"))))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, keys=(),
-                         max_rounds: int = 64) -> DataFrame:
+def _large_star(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Link every vertex's larger neighbours to the smallest of its
+    neighbours and itself."""
+    both = links.unionByName(links.select(*keys, F.col("hi").alias("lo"), F.col("lo").alias("hi")))
+    least = both.groupBy(*keys, "lo").agg(F.min("hi").alias("least"))
+    return (both.where(F.col("hi") > F.col("lo")).join(least, [*keys, "lo"])
+            .select(*keys, "hi", F.least("least", "lo").alias("lo")).distinct())
+
+
+def _small_star(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    least = links.groupBy(*keys, "hi").agg(F.min("lo").alias("least"))
+    return (links.join(least, [*keys, "hi"]).where(F.col("lo") != F.col("least"))
+            .select(*keys, F.col("lo").alias("hi"), F.col("least").alias("lo"))
+            .unionByName(least.select(*keys, "hi", F.col("least").alias("lo"))).distinct())
+
+
+def component_links(edges: DataFrame, keys=()) -> DataFrame:
+    """For every vertex with an edge (``src``, ``dst``) that is not the
+    smallest of its connected component, that smallest vertex: columns
+    ``keys``, ``v`` and ``component``.
+
+    Large-star and small-star steps alternate until the links stop changing.
+    They shorten paths of any shape, so the number of rounds grows with the
+    logarithm of a component's size, and no vertex gathers a component."""
+    keys = list(keys)
+    links = _cut(edges.where(F.col("src") != F.col("dst"))
+                 .select(*keys, F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    before = None
+    while True:
+        digest = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "hi", "lo").cast("decimal(20)"))).collect()[0]
+        if digest == before or digest[0] == 0:
+            return links.select(*keys, F.col("hi").alias("v"), F.col("lo").alias("component"))
+        before = digest
+        links = _cut(_small_star(_large_star(links, keys), keys))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, keys=()) -> DataFrame:
     """Label every vertex (column ``v``) with the smallest vertex id of its
     connected component (column ``component``).
 
-    ``edges`` holds both directions (``src``, ``dst``), as from
-    ``undirected_edges``; ``keys`` partition the graph (for example by
-    organization).  Each round takes the smallest label among neighbours and
-    then jumps each label to its own label, so labels travel along paths in
-    logarithmically many rounds."""
+    ``edges`` holds ``src`` and ``dst``, in either or both directions;
+    ``keys`` partition the graph (for example by organization)."""
     keys = list(keys)
-    # Every round joins the edges; materialise them once so a round does not
-    # re-run the scans, joins and de-duplication they come from.
-    edges = _cut(edges.select(*keys, "src", "dst"))
-    labels = _cut(vertices.select(*keys, "v").distinct().withColumn("component", F.col("v")))
-    for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels.withColumnRenamed("v", "src"), [*keys, "src"])
-                           .groupBy(*keys, F.col("dst").alias("v"))
-                           .agg(F.min("component").alias("nb")))
-        stepped = (labels.join(from_neighbours, [*keys, "v"], "left")
-                   .select(*keys, "v", F.least("component", F.coalesce("nb", "component"))
-                           .alias("component")))
-        jumped = (stepped.alias("s")
-                  .join(stepped.select(*keys, F.col("v").alias("component"),
-                                       F.col("component").alias("via")),
-                        [*keys, "component"], "left")
-                  .select(*keys, "v", F.least("component", F.coalesce("via", "component"))
-                          .alias("component")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("component", "before"), [*keys, "v"])
-                   .where(F.col("component") != F.col("before")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    return _cut(vertices.select(*keys, "v").distinct()
+                .join(component_links(edges, keys), [*keys, "v"], "left")
+                .select(*keys, "v", F.coalesce("component", "v").alias("component")))
 
 
 def component_sizes(labels: DataFrame, keys=()) -> DataFrame:
