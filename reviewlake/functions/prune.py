@@ -139,8 +139,3 @@ def prune_elements(df: DataFrame, path: str, names=(), pattern: str | None = Non
     node.names = tuple(names)
     node.sweep = pattern
     return apply_rule(df, root)
-
-
-def drop_parent_keys(child: Column, child_type: T.StructType, parent_names) -> Column | None:
-    """Delete from a child object every field its parent also has (by name)."""
-    return prune_value(child, child_type, Rule(names=tuple(parent_names)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.jobs.common import SCOPE_CTES, STORED_CTES, landed
 from reviewlake.operators import quality as Q
-from reviewlake.plans.stored import stored_entities, stored_pulls_with_detail
+from reviewlake.plans.stored import stored_entities
 from reviewlake.sources.landed import Landed
 
 ALL_TABLES = ("member_list", "repository_list", "team_list", "pull_list", "pull_detail",
@@ -153,17 +153,14 @@ WHERE NOT EXISTS (SELECT 1 FROM ids o WHERE o._org = p._org AND o._run = p._run
 
 
 def _stored_run(spark: SparkSession, root: str, run: int) -> dict[str, DataFrame]:
-    land = Landed.read(spark, root, runs=[run])
-    s = stored_entities(land)
-    out = dict(s.items())
-    out["pull"] = stored_pulls_with_detail(land, s)
-    return out
+    return dict(stored_entities(Landed.read(spark, root, runs=[run])).items())
 
 
 def entity_changes_between_runs(spark: SparkSession, root: str, older: int = 1,
                                 newer: int = 2) -> DataFrame:
     """What the newer crawl added, changed or left untouched, per entity kind,
-    comparing the stored copies each crawl alone would produce."""
+    comparing the stored copies each crawl alone would produce.  PRs are
+    compared as they were listed, without their detail responses."""
     return Q.entity_changes(_stored_run(spark, root, older), _stored_run(spark, root, newer))
 
 

@@ -134,10 +134,6 @@ def comments_per_review(reviews: DataFrame, comments: DataFrame) -> DataFrame:
             .withColumn("comments", F.coalesce("comments", F.lit(0)).cast("bigint")))
 
 
-def _pull_key(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed("number", "_pull_number")
-
-
 def first_review_times(reviews: DataFrame) -> DataFrame:
     """Earliest submitted review per PR key (_org, _repo, _pull_number)."""
     return (reviews.where(F.col("submitted_at").isNotNull())

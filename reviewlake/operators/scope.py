@@ -54,7 +54,9 @@ def order_repositories(repos: DataFrame) -> DataFrame:
     distinct = (filter_private(repos)
                 .groupBy("_org", "_run", "id")
                 .agg(F.max("name").alias("name"), F.max("updated_at").alias("updated_at")))
-    return sequence_number(distinct, RUN_KEYS,
+    # The latest day first; an unknown update comes last.
+    day = F.coalesce(-F.floor(F.unix_seconds("updated_at") / 86_400), F.lit(2**62))
+    return sequence_number(distinct, RUN_KEYS, day,
                            [F.col("updated_at").desc_nulls_last(), F.col("id").asc()],
                            out="repo_seq")
 

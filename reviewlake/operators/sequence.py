@@ -3,15 +3,14 @@
 A plain ``row_number().over(Window.partitionBy(group))`` sends a whole group
 through one task.  Crawl order is defined per repository and per
 organization, and one repository or organization may hold a large share of
-all rows, so these helpers split every group across range partitions:
+all rows, so these helpers cut every group into slices by a column that leads
+the order (a list's page, the day of an update):
 
-1. range-partition on (group, order) so a hot group spans many partitions,
-   each sorted locally;
-2. number rows (or sum values) inside each (partition, group) slice;
-3. total each slice, and add the totals of the group's earlier slices, a
-   small table of at most (groups + partitions) rows.
+1. number rows (or sum values) inside each (group, slice);
+2. total each slice, and add the totals of the group's earlier slices, a
+   table of one row per slice.
 
-No task ever holds more than one range partition.
+Slices come from the data, so every reading of the input cuts it alike.
 """
 
 from __future__ import annotations
@@ -19,58 +18,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID, _MID, _START, _N, _BEFORE, _LOCAL = ("__pid", "__mid", "__start", "__n",
-                                           "__before", "__local")
+_SLICE, _TOTAL, _BEFORE = "__slice", "__total", "__before"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _with_earlier(df: DataFrame, group_cols: list[str], total: Column) -> DataFrame:
+    """``df`` with the ``total`` of all earlier slices of each row's group."""
+    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(*group_cols, _SLICE).agg(total.alias(_TOTAL))
+               .withColumn(_BEFORE, F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0))).drop(_TOTAL))
+    return df.join(offsets, [*group_cols, _SLICE])
 
 
-def _ranged(df: DataFrame, group_cols, order_cols, partitions):
-    keys = [F.col(c) if isinstance(c, str) else c for c in list(group_cols) + list(order_cols)]
-    n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-
-
-def sequence_number(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "seq",
-                    partitions: int | None = None) -> DataFrame:
+def sequence_number(df: DataFrame, group_cols: list[str], slices: Column, order_cols: list,
+                    out: str = "seq") -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group, ordered
-    by ``order_cols`` (ascending column names or sort expressions).  Rows
-    equal on every order key get consecutive numbers in some order."""
-    tagged = (_ranged(df, group_cols, order_cols, partitions)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
-    slices = (tagged.groupBy(_PID, *group_cols)
-              .agg(F.min(_MID).alias(_START), F.count(F.lit(1)).alias(_N)))
-    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = slices.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(earlier), F.lit(0)))
-    joined = tagged.join(offsets.drop(_N), [_PID, *group_cols], "inner")
-    return (joined.withColumn(out, (F.col(_BEFORE) + F.col(_MID) - F.col(_START) + 1).cast("bigint"))
-            .drop(_PID, _MID, _START, _BEFORE))
+    by ``slices`` and then ``order_cols`` (column names or sort expressions).
+    Rows equal on every order key get consecutive numbers in some order.
+    Group columns and ``slices`` must not be null."""
+    within = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols)
+    sliced = _with_earlier(df.withColumn(_SLICE, slices), group_cols, F.count(F.lit(1)))
+    return (sliced.withColumn(out, (F.col(_BEFORE) + F.row_number().over(within)).cast("bigint"))
+            .select(*df.columns, out))
 
 
-def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, value: str,
-                out: str = "running", partitions: int | None = None) -> DataFrame:
+def running_sum(df: DataFrame, group_cols: list[str], slices: Column, order_cols: list, value: str,
+                out: str = "running") -> DataFrame:
     """Add ``out``: the sum of ``value`` over this row and all rows before it
-    in its group, ordered by ``order_cols`` (ties broken arbitrarily)."""
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    tagged = (_ranged(df, group_cols, order_cols, partitions)
-              .withColumn(_PID, F.spark_partition_id()))
-    upto = Window.partitionBy(_PID, *group_cols).orderBy(*orders).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = tagged.withColumn(_LOCAL, F.sum(value).over(upto))
-    slices = tagged.groupBy(_PID, *group_cols).agg(F.sum(value).alias(_N))
-    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = slices.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(earlier), F.lit(0)))
-    joined = local.join(offsets.drop(_N), [_PID, *group_cols], "inner")
-    return (joined.withColumn(out, (F.col(_BEFORE) + F.col(_LOCAL)).cast("bigint"))
-            .drop(_PID, _LOCAL, _BEFORE))
-
-
-def desc_nulls_last(name: str) -> Column:
-    return F.col(name).desc_nulls_last()
+    in its group, in the order of ``sequence_number``."""
+    within = (Window.partitionBy(*group_cols, _SLICE).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sliced = _with_earlier(df.withColumn(_SLICE, slices), group_cols, F.sum(value))
+    return (sliced.withColumn(out, (F.col(_BEFORE) + F.sum(value).over(within)).cast("bigint"))
+            .select(*df.columns, out))

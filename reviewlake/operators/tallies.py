@@ -17,6 +17,10 @@ from reviewlake.operators.scope import (PULL_KEYS, REPO_KEYS, RUN_KEYS, order_re
 from reviewlake.operators.sequence import running_sum
 
 
+# Neighbours in crawl order that one task sums.
+REPOSITORIES_PER_SLICE = 1000
+
+
 def member_count(members: DataFrame) -> DataFrame:
     """Distinct members per organization and crawl."""
     return members.groupBy(*RUN_KEYS).agg(F.count_distinct("id").alias("members"))
@@ -71,7 +75,8 @@ def running_pull_tally(repos: DataFrame, pulls: DataFrame) -> DataFrame:
     counts = (scoped_pulls(repos, pulls).groupBy(*REPO_KEYS)
               .agg(F.count_distinct("id").alias("pulls")))
     ordered = counts.join(_repo_order(repos), REPO_KEYS, "inner")
-    out = running_sum(ordered, RUN_KEYS, ["repo_seq"], "pulls", out="running")
+    out = running_sum(ordered, RUN_KEYS, F.floor(F.col("repo_seq") / REPOSITORIES_PER_SLICE), ["repo_seq"],
+                      "pulls")
     return out.select(*RUN_KEYS, "repo_seq", "_repo", "pulls", "running")
 
 
@@ -89,8 +94,8 @@ def running_comment_tally(repos: DataFrame, pulls: DataFrame, comments: DataFram
                .select(*PULL_KEYS, "comments", "repo_seq",
                        F.col("first._page").alias("first_page"),
                        F.col("first._pos").alias("first_pos"), F.col("first.id").alias("pull_id")))
-    out = running_sum(ordered, RUN_KEYS, ["repo_seq", "first_page", "first_pos", "pull_id"],
-                      "comments", out="running")
+    out = running_sum(ordered, RUN_KEYS, F.struct("repo_seq", "first_page"),
+                      ["first_pos", "pull_id"], "comments")
     return out.select(*RUN_KEYS, "_repo", F.col("_pull_number").alias("number"), "comments",
                       "running")
 

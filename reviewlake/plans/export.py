@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.latest import latest_run_copy
 from reviewlake.plans.stored import ENTITY_KINDS, Entities
 from reviewlake.schemas import CONTEXT_COLUMNS
 
@@ -23,8 +24,11 @@ COLLECTION_SUFFIX = {"member": "member", "repository": "repository", "team": "te
 
 
 def export_documents(df: DataFrame, entity: str, prefix: str = "") -> DataFrame:
-    """(index, id, body) for every row of one stored entity table."""
+    """(index, id, body) of one stored entity table, one document per id: of an
+    entity stored under several organizations, the copy of the latest crawl
+    (then of the first organization by name)."""
     fields = [c for c in df.columns if c not in CONTEXT_COLUMNS]
+    df = latest_run_copy(df, keys=["id"], then=["_org"])
     body = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]), JSON_OPTIONS)
     index = f"{prefix}{COLLECTION_SUFFIX[entity]}"
     return df.select(F.lit(index).alias("index"), F.col("id"), body.alias("body"))

@@ -35,18 +35,11 @@ def read_landed(spark: SparkSession, root: str, table: str, declared: bool = Tru
     return reader.parquet(path)
 
 
-_SCHEMAS: dict = {}
-
-
 def _found_schema(spark: SparkSession, path: str, recursive: bool):
-    """Schema of the files under ``path``.  Landed batch tables are read many
-    times per session, so their schema is remembered; growing folders
-    (``recursive``) are probed every time."""
-    key = (path, recursive)
-    if recursive or key not in _SCHEMAS:
-        probe = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
-        _SCHEMAS[key] = probe.parquet(path).schema
-    return _SCHEMAS[key]
+    """Every field that any file under ``path`` has: a later crawl may bring
+    fields that earlier ones lack."""
+    return (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", str(recursive).lower())
+            .parquet(path).schema)
 
 
 class Landed:
@@ -125,7 +118,7 @@ def stream_landed(spark: SparkSession, root: str, table: str, max_files_per_trig
     folder with a file-name filter."""
     from reviewlake.session import path_exists
     path = landed_path(root, table)
-    found = spark.read.parquet(path).schema
+    found = _found_schema(spark, path, False)
     reader = spark.readStream.schema(widen(LANDED_SCHEMAS[table], found))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -9,6 +9,7 @@ a whole list through one task (see ``operators.sequence``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlake.operators.sequence import sequence_number
 
@@ -22,16 +23,8 @@ LIST_KEYS = {
     "comment_list": ["_org", "_run", "_repo", "_pull_number"],
 }
 
-PAGE_ORDER = ["_page", "_pos", "id"]
-
-
 def flatten_pages(items: DataFrame, list_keys) -> DataFrame:
     """Add ``seq``: each item's 1-based place within its list (``list_keys``),
     by page, then position in the page, then id.  Repeated rows are kept and
     take consecutive places."""
-    return sequence_number(items, list(list_keys), PAGE_ORDER, out="seq")
-
-
-def scan_list(landed_table: DataFrame, table: str) -> DataFrame:
-    """Items of one landed list table, numbered in crawl order."""
-    return flatten_pages(landed_table, LIST_KEYS[table])
+    return sequence_number(items, list(list_keys), F.col("_page"), ["_pos", "id"])

@@ -9,17 +9,22 @@ from reviewlake.schemas import CONTEXT_COLUMNS
 from reviewlake.sources.landed import Landed
 
 
+def _ids(table):
+    return table.select("id").distinct().count()
+
+
 def test_documents_round_trip(spark, roots):
     root = roots["odd"]
     docs = J.export_documents(spark, root, prefix="code-")
     tables = stage_run(validated(Landed.read(spark, root)))
     counts = {r["index"]: r["count"] for r in docs.groupBy("index").count().collect()}
-    assert counts == {"code-member": tables.members.count(),
-                      "code-repository": tables.repositories.count(),
-                      "code-teams": tables.teams.count(),
-                      "code-pullrequest": tables.pulls.count(),
-                      "code-review": tables.reviews.count(),
-                      "code-comment": tables.comments.count()}
+    assert counts == {"code-member": _ids(tables.members),
+                      "code-repository": _ids(tables.repositories),
+                      "code-teams": _ids(tables.teams),
+                      "code-pullrequest": _ids(tables.pulls),
+                      "code-review": _ids(tables.reviews),
+                      "code-comment": _ids(tables.comments)}
+    assert docs.count() == docs.select("index", "id").distinct().count()
     reviews = tables.reviews
     fields = [c for c in reviews.columns if c not in CONTEXT_COLUMNS]
     schema = reviews.select(*fields).schema

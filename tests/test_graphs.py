@@ -65,3 +65,13 @@ def test_collaboration_matches_union_find(spark, roots, scale):
     got = {r["user_id"]: (r["component"], r["size"])
            for r in J.collaboration_components(spark, roots[scale]).collect()}
     assert got == union_find(vertices, edges)
+
+
+def test_long_chain_with_scattered_ids_is_one_component(spark):
+    """1, 1000, 999, ..., 2: each vertex's smallest neighbour says little about
+    the rest of the chain."""
+    order = [1, *range(1000, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    vertices = spark.createDataFrame([(v,) for v in [*order, 2000]], "v long")
+    got = {r["v"]: r["component"] for r in G.connected_components(vertices, edges).collect()}
+    assert got == {**dict.fromkeys(order, 1), 2000: 2000}
