@@ -6,9 +6,13 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
+
 _SPACE = re.compile(rb"[\t-\r ]")
 SEGMENT_BYTES = 1 << 20
 CACHED_WORDS = 400_000
+MARK = b"\x01"
+SEPARATOR = b" " + MARK + b" "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,23 +43,34 @@ class WordTokens:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
         self._ids: dict[bytes, bytes] = {}
+        [self._mark] = self._encoded(MARK)
 
     def encode(self, text: bytes) -> bytes:
         """Ids of UTF-8 ``text``, each as four little-endian bytes."""
         return b"".join(self._segment(part.split()) for part in segments(text))
 
     def _segment(self, words: list[bytes]) -> bytes:
-        try:
-            return b"".join(map(self._ids.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self._ids.__getitem__, words))
+        distinct = set(words)
+        if new := distinct.difference(self._ids):
+            if len(self._ids) + len(new) > CACHED_WORDS:
+                self._ids, new = {}, distinct
+            self._learn(list(new))
+        return b"".join(map(self._ids.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
-        distinct = set(words)
-        if len(self._ids) + len(distinct) > CACHED_WORDS:
-            self._ids = {}
-        new = [word for word in distinct if word not in self._ids]
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, tokens in zip(new, encoded, strict=True):
-            self._ids[word] = b"".join(i.to_bytes(4, "little") for i in tokens.ids)
+        # One long text is encoded much faster than its words one by one; a
+        # mark that no word holds tells them apart again.
+        marked = [word for word in words if MARK in word]
+        plain = [word for word in words if MARK not in word] if marked else words
+        for word in marked:
+            self._ids[word] = self._encoded(word).tobytes()
+        ids = self._encoded(SEPARATOR.join([*plain, b""]))
+        ends = np.flatnonzero(ids == self._mark).tolist()
+        content, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends, strict=True):
+            self._ids[word] = content[4 * start:4 * end]
+            start = end + 1
+
+    def _encoded(self, text: bytes) -> np.ndarray:
+        [found] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
