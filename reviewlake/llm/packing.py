@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from reviewlake.llm.columns import position
-from reviewlake.llm.word_tokens import WordTokens, tokenizer_path
+from reviewlake.llm.word_tokens import tokenizer_path, word_tokens
 
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
@@ -99,7 +99,7 @@ def pack_documents(df: DataFrame, id_column: str = "doc_id", text: str = "text",
         for name in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 
     def run(batches):
-        words, packer = WordTokens(definition), Packer(capacity)
+        words, packer = word_tokens(definition), Packer(capacity)
         documents: dict[int, tuple[object, bytes]] = {}
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         number, sequence = 0, TaskContext.get().partitionId() << 33

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 
+_STOPPED = re.compile(rb"[a-z][.,]\Z")
+_STOPS = {b".", b","}
 _SPACE = re.compile(rb"[\t-\r ]")
 SEGMENT_BYTES = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 MARK = b"\x01"
 SEPARATOR = b" " + MARK + b" "
 
@@ -33,10 +36,11 @@ def segments(text: bytes, size: int = SEGMENT_BYTES) -> Iterator[bytes]:
 
 
 class WordTokens:
-    """Encodes texts with a tokenizer that drops white space and never joins
-    characters across it, so that the ids of a text are those of its words
-    one after another.  Most words of a corpus recur; their ids are kept,
-    for at most ``CACHED_WORDS`` words."""
+    """Encodes texts with a tokenizer that ignores case and white space and
+    joins neither characters across white space nor letters with a full stop
+    or comma, so that the ids of a text are those of its words one after
+    another.  Most words of a corpus recur; their ids are kept, for at most
+    ``CACHED_WORDS`` words."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -47,14 +51,19 @@ class WordTokens:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of UTF-8 ``text``, each as four little-endian bytes."""
-        return b"".join(self._segment(part.split()) for part in segments(text))
+        return b"".join(self._segment(part.lower().split()) for part in segments(text))
 
     def _segment(self, words: list[bytes]) -> bytes:
         distinct = set(words)
         if new := distinct.difference(self._ids):
             if len(self._ids) + len(new) > CACHED_WORDS:
                 self._ids, new = {}, distinct
-            self._learn(list(new))
+            # A word before a stop or comma is mostly known without it.
+            stopped = {word for word in new if _STOPPED.search(word)}
+            bare = {word[:-1] for word in stopped}
+            self._learn(list((new - stopped | bare | _STOPS).difference(self._ids)))
+            for word in stopped:
+                self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
         return b"".join(map(self._ids.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
@@ -74,3 +83,9 @@ class WordTokens:
     def _encoded(self, text: bytes) -> np.ndarray:
         [found] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found.ids, "<u4")
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The encoder of this Python worker, which keeps its words between tasks."""
+    return WordTokens(definition)
