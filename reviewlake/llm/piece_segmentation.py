@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,24 @@ from reviewlake.session import new_output_dir
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
+SHORT_WORD = 32
+# Characters of texts that are encoded together.
+TOGETHER_CHARS = 1 << 23
 NEVER = -(1 << 60)
 
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 _CUT = re.compile(f"[^{SPACE}](?={SPACE})")
 
 
+def _hash(text: str) -> int:
+    value = 0
+    for letter in text:
+        value = (value + ord(letter) + 1) * int(_SPREAD) % (1 << 64)
+    return value
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model with whole-number scores.
 
@@ -52,6 +65,13 @@ class Vocabulary:
         for byte, i in self.byte.items():
             self.raw[i] = bytes([byte])
         self._words: dict[str, tuple[int, ...]] = {}
+        # Hashes of all beginnings of pieces, with the score of those that are
+        # pieces themselves; characters that are pieces.
+        known = {text[:n]: (0, NEVER) for text in self.pieces for n in range(1, len(text))} | self.pieces
+        hashes = {_hash(text): found for text, found in known.items()}
+        self._prefixes = np.array(sorted(hashes), np.uint64)
+        self._prefix_ids, self._prefix_scores = np.array([hashes[h] for h in sorted(hashes)]).T
+        self._letters = frozenset(text for text in self.pieces if len(text) == 1)
 
     def forward(self, text: str, entry: Iterable[int]) -> tuple[list[int], list[int]]:
         """Best score of every prefix of ``text`` and where its last piece
@@ -81,21 +101,57 @@ class Vocabulary:
             end = start[end]
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text.  No piece holds a space after another
-        character, so each word, with the spaces before it, stands alone."""
-        if not text:
-            return []
-        ids: list[int] = []
-        words = self._words
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)):
-            known = words.get(word)
-            if known is None:
-                if len(words) >= CACHED_WORDS:
-                    words.clear()
-                known = words[word] = tuple(self.spell(word, self.forward(word, [0])[1], len(word)))
-            ids.extend(known)
-        return ids
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts.  No piece holds a line break, or a space after
+        another character, so each word, with the spaces before it, stands
+        alone; the ids of words are kept for later texts."""
+        words = [_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        distinct = set().union(*words)
+        if len(self._words) + len(distinct) > CACHED_WORDS:
+            self._words = {}
+        self._learn([word for word in distinct if word not in self._words])
+        return [list(chain.from_iterable(map(self._words.__getitem__, found))) for found in words]
+
+    def _learn(self, words: list[str]) -> None:
+        """``forward`` and ``spell`` for many short words side by side."""
+        short = []
+        for word in words:
+            if len(word) <= SHORT_WORD and self._letters.issuperset(word):
+                short.append(word)
+            else:
+                self._words[word] = tuple(self.spell(word, self.forward(word, [0])[1], len(word)))
+        if not short:
+            return
+        lengths = np.array([len(word) for word in short])
+        width = int(lengths.max())
+        letters = np.array(short, f"<U{width}").view(np.uint32).reshape(len(short), width).astype(np.uint64)
+        best = np.full((len(short), width + 1), NEVER, np.int64)
+        start, piece = np.zeros((2, len(short), width + 1), np.int32)
+        best[:, 0] = 0
+        for at in range(width):
+            rows = np.flatnonzero(lengths > at)
+            hashes = np.zeros(len(rows), np.uint64)
+            for end in range(at + 1, width + 1):
+                long_enough = lengths[rows] >= end
+                rows = rows[long_enough]
+                hashes = (hashes[long_enough] + letters[rows, end - 1] + np.uint64(1)) * _SPREAD
+                found = np.minimum(np.searchsorted(self._prefixes, hashes), len(self._prefixes) - 1)
+                known = self._prefixes[found] == hashes
+                rows, hashes, found = rows[known], hashes[known], found[known]
+                if not len(rows):
+                    break
+                score = best[rows, at] + self._prefix_scores[found]
+                better = score > best[rows, end]
+                chosen = rows[better]
+                best[chosen, end], start[chosen, end] = score[better], at
+                piece[chosen, end] = self._prefix_ids[found[better]]
+        piece, start = piece.tolist(), start.tolist()
+        for word, ids, before in zip(short, piece, start, strict=True):
+            end, found = len(word), []
+            while end:
+                found.append(ids[end])
+                end = before[end]
+            self._words[word] = tuple(found[::-1])
 
     def decode(self, ids: Iterable[int], first: bool = True) -> str:
         """The text of ``ids``; the ``first`` of a text start with a space that
@@ -105,6 +161,12 @@ class Vocabulary:
         return text.removeprefix(" ") if first else text
 
 
+@lru_cache(maxsize=1)
+def shared_vocabulary(model: bytes) -> Vocabulary:
+    """The vocabulary of this process, which keeps its words between tasks."""
+    return Vocabulary(model)
+
+
 def transfer(vocabulary: Vocabulary, text: str, length: int) -> np.ndarray:
     """Transfer matrix of a chunk: the best score from each offset at which it
     may be entered to each offset, counted from ``length``, at which its
@@ -167,14 +229,10 @@ def _mapped(df: DataFrame, added: str, make) -> DataFrame:
 
 def _segment_giants(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     """Ids of the chunks of texts (``row``, ``text``) with spaces replaced."""
-    held: list[Vocabulary] = []
-
     def vocabulary() -> Vocabulary:
-        if not held:
-            held.append(Vocabulary(model))
-        return held[0]
+        return shared_vocabulary(model)
 
-    longest = Vocabulary(model).longest
+    longest = shared_vocabulary(model).longest
     last = F.greatest(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars)).cast("long")
     chunks = (texts.select("row", "text", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("chunk"))
               .select("row", "chunk",
@@ -228,9 +286,12 @@ def encode_pieces(df: DataFrame, id_column: str = "doc_id", text: str = "text",
                          StructField("ids", ArrayType(IntegerType()))])
 
     def run(batches):
-        vocabulary = Vocabulary(content)
+        vocabulary = shared_vocabulary(content)
         for batch in batches:
-            ids = [vocabulary.encode(t or "") for t in batch["text"].to_pylist()]
+            texts, ids = [t or "" for t in batch["text"].to_pylist()], []
+            ends = np.cumsum([len(t) for t in texts]) // TOGETHER_CHARS
+            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+                ids += vocabulary.encode([texts[i] for i in group])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([0] * len(ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
                 names=schema.names)
@@ -255,7 +316,7 @@ def decode_pieces(df: DataFrame, ids: str = "ids", part: str = "part", model: st
     schema = StructType([*df.schema.fields, StructField("text", StringType())])
 
     def run(batches):
-        vocabulary = Vocabulary(content)
+        vocabulary = shared_vocabulary(content)
         for batch in batches:
             texts = [vocabulary.decode(i or [], first=not p)
                      for i, p in zip(batch[ids].to_pylist(), batch[part].to_pylist(), strict=True)]

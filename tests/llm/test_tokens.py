@@ -61,7 +61,9 @@ def test_chunks_encode_like_the_whole_text(frame):
     parts = piece_segmentation.decode_pieces(piece_segmentation.encode_pieces(frame, chunk_chars=97)).collect()
     for doc_id, text in frame.collect():
         own = sorted((r.part, r.ids, r.text) for r in parts if r.doc_id == doc_id)
-        assert [i for _, ids, _ in own for i in ids] == vocabulary.encode(text or "")
+        spaced = "▁" * bool(text) + (text or "").replace(" ", "▁")
+        whole = vocabulary.spell(spaced, vocabulary.forward(spaced, [0])[1], len(spaced))
+        assert [i for _, ids, _ in own for i in ids] == whole == vocabulary.encode([text or ""])[0]
         assert "".join(t for _, _, t in own) == (text or "")
 
 
