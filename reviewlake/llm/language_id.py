@@ -156,13 +156,14 @@ def _train_machine(x: np.ndarray, positive: np.ndarray, steps: int = 150) -> tup
     fitted by accelerated gradient descent."""
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum())
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    rate = 1 / (2 * float(share @ np.einsum("ij,ij->i", x, x, dtype=np.float64)) + 1e-4)
+    # Single precision throughout: a mixed product would copy x at every step.
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    rate = 1 / (2 * float(share @ np.einsum("ij,ij->i", x, x)) + 1e-4)
     weights = previous = np.zeros(x.shape[1])
     for step in range(steps):
         ahead = weights + step / (step + 3) * (weights - previous)
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        gradient = -2 * (x.T @ (share * y * slack)) + 1e-4 * ahead
+        slack = np.maximum(0, 1 - y * (x @ ahead.astype(np.float32)))
+        gradient = -2 * ((share * y * slack).astype(np.float32) @ x) + 1e-4 * ahead
         previous, weights = weights, ahead - rate * gradient
     return weights[:-1], float(weights[-1])
 
