@@ -52,17 +52,33 @@ def _bins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
-def _profiles(column: pa.Array) -> np.ndarray:
-    """Share of each bin in each text."""
+# A bin that a text has and its share of the text's bins.
+_SHARE = np.dtype([("bin", "<u2"), ("share", "<f4")])
+
+
+def _profiles(column: pa.Array) -> list[bytes]:
+    """The ``_SHARE`` of every bin that occurs, for each text."""
     data, offsets = utf8(pc.utf8_lower(column))
-    profiles = np.zeros((len(column), BINS), np.float32)
-    for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+    profiles = []
+    for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         found = _bins(data[start:end], np.array([0, end - start]))
         counts = np.bincount(found, minlength=BINS + 1)[:BINS]
-        profiles[i] = counts / max(1, counts.sum())
+        shares = np.empty(np.count_nonzero(counts), _SHARE)
+        shares["bin"] = np.flatnonzero(counts)
+        shares["share"] = counts[shares["bin"]] / max(1, counts.sum())
+        profiles.append(shares.tobytes())
     return profiles
 
 
+def _dense(profiles: list[bytes]) -> np.ndarray:
+    """One row of ``BINS`` shares for each text."""
+    dense = np.zeros((len(profiles), BINS), np.float32)
+    for row, profile in zip(dense, profiles, strict=True):
+        shares = np.frombuffer(profile, _SHARE)
+        row[shares["bin"]] = shares["share"]
+    return dense
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights of the machines; a positive margin speaks for the first of a
@@ -157,24 +173,24 @@ def _train_machine(x: np.ndarray, positive: np.ndarray, steps: int = 150) -> tup
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum())
     # Single precision throughout: a mixed product would copy x at every step.
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    rate = 1 / (2 * float(share @ np.einsum("ij,ij->i", x, x)) + 1e-4)
-    weights = previous = np.zeros(x.shape[1])
+    # The last weight is the bias.
+    rate = 1 / (2 * float(share @ (np.einsum("ij,ij->i", x, x) + 1)) + 1e-4)
+    weights = previous = np.zeros(x.shape[1] + 1)
     for step in range(steps):
         ahead = weights + step / (step + 3) * (weights - previous)
-        slack = np.maximum(0, 1 - y * (x @ ahead.astype(np.float32)))
-        gradient = -2 * ((share * y * slack).astype(np.float32) @ x) + 1e-4 * ahead
+        pull = share * y * np.maximum(0, 1 - y * (x @ ahead[:-1].astype(np.float32) + ahead[-1]))
+        gradient = -2 * np.append(pull.astype(np.float32) @ x, pull.sum()) + 1e-4 * ahead
         previous, weights = weights, ahead - rate * gradient
     return weights[:-1], float(weights[-1])
 
 
 def train(profiles: np.ndarray, languages: list[str]) -> LanguageModel:
     """Machines between every two families and every two languages of one
-    family, from bin shares of labelled texts."""
+    family, from bin shares of labelled texts, which are scaled in place."""
     labels = np.array(languages, object)
     families = np.array([FAMILY.get(language, language) for language in languages], object)
     scale = 1 / np.sqrt(profiles.mean(axis=0) + 1e-5)
-    x = (profiles * scale).astype(np.float32)
+    x = np.multiply(profiles, scale, out=profiles)
     columns, biases = [], []
 
     def machines(names: np.ndarray) -> tuple[tuple[str, str], ...]:
@@ -199,7 +215,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fits a model to a sample of about ``per_language`` texts of each of the
     ``MAX_LANGUAGES`` most frequent values of ``lang``, chosen by a hash of
-    the id.  Only bin shares, of fixed size, reach the driver.  Texts that are
+    the id.  Only bin shares, at most ``BINS`` a text, reach the driver.  Texts that are
     null or without a letter teach nothing."""
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = (labelled.where(F.col(lang).isNotNull()).groupBy(lang).count()
@@ -212,12 +228,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         chosen = chosen | ((F.col(lang) == language) & (draw < per_language / count))
 
     def share(column: pa.Array) -> list[pa.Array]:
-        return [pa.array([row.tobytes() for row in _profiles(column)], pa.binary())]
+        return [pa.array(_profiles(column), pa.binary())]
 
     sample = append_columns(usable.where(chosen).select(F.col(lang).alias("lang"), F.col(text).alias("text")),
                             "text", [StructField("profile", BinaryType(), False)], share)
     rows = sorted(sample.select("lang", "profile").collect())
-    return train(np.stack([np.frombuffer(row.profile, np.float32) for row in rows]), [row.lang for row in rows])
+    return train(_dense([row.profile for row in rows]), [row.lang for row in rows])
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
