@@ -198,7 +198,8 @@ def attach_detail(spark: SparkSession, root: str) -> DataFrame:
     """Each in-scope PR with its own detail response, or nulls without one."""
     land = landed(spark, root)
     pulls = S.repo_pulls(land.repositories, land.pulls)
-    joined = S.attach_detail(pulls, land.details, name="detail")
+    joined = S.attach_detail(pulls, land.details, name="detail",
+                             fields=["additions", "deletions", "changed_files", "merged"])
     return joined.select(
         "_org", "_run", "_repo", "number", "id", F.col("title").alias("list_title"),
         F.col("detail").isNotNull().alias("has_detail"),

@@ -126,11 +126,13 @@ def detail_per_pull(details: DataFrame) -> DataFrame:
     return keep_first(details, PULL_KEYS, ["_landed_at"])
 
 
-def attach_detail(pulls: DataFrame, details: DataFrame, name: str = "diff") -> DataFrame:
+def attach_detail(pulls: DataFrame, details: DataFrame, name: str = "diff",
+                  fields: list[str] | None = None) -> DataFrame:
     """Left join each PR row to its own detail, nested as the struct ``name``
-    (null when no detail was landed).  The struct holds the detail's entity
-    fields, built before the join so a missing detail stays a null struct."""
-    entity = [c for c in details.columns if not c.startswith("_")]
+    (null when no detail was landed).  The struct holds ``fields`` of the
+    detail (default: all entity fields), built before the join so a missing
+    detail stays a null struct."""
+    entity = fields or [c for c in details.columns if not c.startswith("_")]
     nested = detail_per_pull(details).select(
         *PULL_KEYS, F.struct(*[F.col(f"`{c}`") for c in entity]).alias(name))
     keyed = pulls.withColumn("_pull_number", F.col("number"))

@@ -132,16 +132,20 @@ def with_detail(pulls: DataFrame, details: DataFrame, pull_names=None, clean: bo
     when none was landed), cleaned of every field the PR itself has.
 
     ``pull_names`` are the PR's own field names (default: the columns of
-    ``pulls``); the list response wins, so those fields leave the detail."""
+    ``pulls``); the list response wins, so those fields leave the detail.
+    They are left out before the keep-last shuffle, so that the scan skips
+    them."""
+    names = pull_names if pull_names is not None else [
+        c for c in pulls.columns if c not in CONTEXT_COLUMNS]
     entity = [c for c in details.columns if c not in CONTEXT_COLUMNS]
+    if clean:
+        entity = [c for c in entity if c not in names] or entity
     one = latest_run_copy(details, keys=PULL_KEYS, then=["_landed_at"])
     nested = one.select(*PULL_KEYS, F.struct(*[F.col(f"`{c}`") for c in entity]).alias(name))
     joined = (pulls.withColumn("_pull_number", F.col("number"))
               .join(nested, PULL_KEYS, "left"))
     if not clean:
         return joined
-    names = pull_names if pull_names is not None else [
-        c for c in pulls.columns if c not in CONTEXT_COLUMNS]
     cleaned = C.clean_diff(F.col(name), joined.schema[name].dataType, names)
     rest = [F.col(f"`{c}`") for c in joined.columns if c != name]
     return joined.select(*rest, cleaned.alias(name)) if cleaned is not None else joined.select(*rest)
