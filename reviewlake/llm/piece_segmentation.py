@@ -29,6 +29,8 @@ CACHED_WORDS = 700_000
 SHORT_WORD = 32
 # Characters of texts that are encoded together.
 TOGETHER_CHARS = 1 << 23
+# Words whose paths are found side by side; bounds the memory that takes.
+TOGETHER_WORDS = 1 << 14
 NEVER = -(1 << 60)
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -113,15 +115,19 @@ class Vocabulary:
         return [list(chain.from_iterable(map(self._words.__getitem__, found))) for found in words]
 
     def _learn(self, words: list[str]) -> None:
-        """``forward`` and ``spell`` for many short words side by side."""
+        """Keeps the ids of ``words``."""
         short = []
         for word in words:
             if len(word) <= SHORT_WORD and self._letters.issuperset(word):
                 short.append(word)
             else:
                 self._words[word] = tuple(self.spell(word, self.forward(word, [0])[1], len(word)))
-        if not short:
-            return
+        short.sort(key=len)
+        for at in range(0, len(short), TOGETHER_WORDS):
+            self._learn_short(short[at:at + TOGETHER_WORDS])
+
+    def _learn_short(self, short: list[str]) -> None:
+        """``forward`` and ``spell`` for many short words side by side."""
         lengths = np.array([len(word) for word in short])
         width = int(lengths.max())
         letters = np.array(short, f"<U{width}").view(np.uint32).reshape(len(short), width).astype(np.uint64)
@@ -272,13 +278,13 @@ def _model(path: str | None) -> bytes:
 
 
 def encode_pieces(df: DataFrame, id_column: str = "doc_id", text: str = "text", model: str | None = None,
-                  chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                  chunk_chars: int = CHUNK_CHARS, join_parts: bool = False) -> DataFrame:
     """The ids of every whole text: the id column, ``part`` and ``ids``.
 
     Texts of up to two chunks have one part.  A longer one has a part for
     each chunk, in order; together they are the ids that the text would have
-    in one piece.  Null and empty texts have no ids; repeated rows are each
-    encoded."""
+    in one piece, which ``join_parts`` makes of them.  Null and empty texts
+    have no ids; repeated rows are each encoded."""
     content = _model(model)
     source = df.select(F.col(id_column), F.col(text).alias("text"))
     giant = F.coalesce(F.length("text"), F.lit(0)) > 2 * chunk_chars
@@ -302,6 +308,10 @@ def encode_pieces(df: DataFrame, id_column: str = "doc_id", text: str = "text",
      .withColumn("text", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))).write.parquet(held))
     giants = df.sparkSession.read.parquet(held)
     parts = _segment_giants(giants.select("row", "text"), content, chunk_chars)
+    if join_parts:
+        in_order = F.array_sort(F.collect_list(F.struct("chunk", F.col("ids").cast("array<int>").alias("ids"))))
+        parts = parts.groupBy("row").agg(F.flatten(F.transform(in_order, lambda part: part["ids"])).alias("ids"),
+                                         F.lit(0).cast("long").alias("chunk"))
     return (source.where(~giant).mapInArrow(run, schema)
             .unionByName(giants.drop("text").join(parts, "row")
                          .select(id_column, F.col("chunk").alias("part"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
@@ -16,18 +17,38 @@ BLOCK_TOKENS = 1 << 20
 TOKEN = np.dtype("<u2")
 
 
-def write_token_files(documents: DataFrame, path: str, ids: str = "ids") -> None:
+SEPARATOR = END_OF_DOCUMENT.to_bytes(TOKEN.itemsize, "little").decode()
+
+
+def write_token_files(documents: DataFrame, path: str, ids: str = "ids", id_column: str | None = None) -> None:
     """Writes each row's ``ids`` (below 65,536, none of them the
     end-of-document id) and that id, as little-endian 16-bit numbers.  Null
-    ids are those of an empty document."""
+    ids are those of an empty document.
+
+    With an ``id_column`` of whole numbers the token files are in the folder
+    ``kind=tokens``, and each has a file of the same name in ``kind=names``
+    that lists its documents' ids in order, for ``count_named_documents``."""
     def packed(column: pa.Array) -> list[pa.Array]:
-        return [pa.array([np.array(i or [], TOKEN).tobytes() for i in column.to_pylist()], pa.binary())]
+        tokens = column.flatten().to_numpy(zero_copy_only=False).astype(TOKEN)
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]) * TOKEN.itemsize
+        return [pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends), pa.py_buffer(tokens)])
+                .cast(pa.binary())]
 
     # The text writer copies bytes as they are, and its line separator is the
     # end-of-document id.
-    (append_columns(documents.select(ids), ids, [StructField("tokens", BinaryType())], packed)
-     .select(F.col("tokens").cast("string").alias("value"))
-     .write.option("lineSep", END_OF_DOCUMENT.to_bytes(TOKEN.itemsize, "little").decode()).text(path))
+    name = F.lit(None) if id_column is None else F.col(id_column)
+    lines = (append_columns(documents.select(ids, name.cast("string").alias("__name")), ids,
+                            [StructField("tokens", BinaryType())], packed)
+             .withColumn("tokens", F.col("tokens").cast("string")))
+    if id_column is None:
+        lines.select("tokens").write.option("lineSep", SEPARATOR).text(path)
+        return
+    # One task writes both files, so they agree also when it is repeated.
+    (lines.withColumn("row", F.monotonically_increasing_id())
+     .select("row", F.explode(F.create_map(F.lit("tokens"), "tokens", F.lit("names"), "__name")).alias("kind", "value"))
+     .sortWithinPartitions("kind", "row").select("kind", "value")
+     .write.partitionBy("kind").option("lineSep", SEPARATOR).text(path))
 
 
 def count_document_tokens(files: DataFrame, end_of_document: int = END_OF_DOCUMENT,
@@ -68,3 +89,18 @@ def count_document_tokens(files: DataFrame, end_of_document: int = END_OF_DOCUME
             .withColumn("start", F.coalesce(F.get("ends", F.col("i") - 1) + 1, "open"))
             .select("path", (F.col("documents") + F.col("i")).alias("document"), "start",
                     (F.col("end") - F.col("start")).alias("tokens")))
+
+
+def count_named_documents(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
+    """``count_document_tokens`` of the files that ``write_token_files`` wrote
+    to ``path`` with an id column, and each document's id."""
+    def files(kind: str) -> DataFrame:
+        return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/kind={kind}")
+
+    file = F.substring_index("path", "/", -1).alias("file")
+    listed = F.split(F.col("content").cast("string"), SEPARATOR)  # empty after the last separator
+    names = (files("names").select(file, F.posexplode(F.slice(listed, F.lit(1), F.size(listed) - 1)))
+             .select("file", F.col("pos").cast("long").alias("document"),
+                     F.expr("try_cast(col AS bigint)").alias(id_column)))
+    counts = count_document_tokens(files("tokens")).select("*", file)
+    return counts.join(names, ["file", "document"]).select(id_column, "path", "document", "start", "tokens")

@@ -79,6 +79,19 @@ def test_token_files(spark, tmp_path, block):
     assert got == [(i, sum(lengths[:i]) + i, n) for i, n in enumerate(lengths)]
 
 
+def test_every_document_has_one_count(spark, tmp_path):
+    # Made up for the test; the first text is cut into chunks to encode it.
+    texts = [(7, "some words, " * 6000), (3, "short"), (3, "short"), (None, "no id"), (5, None), (9, "")]
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        vocabulary = piece_segmentation.Vocabulary(f.read())
+    path = os.path.join(tmp_path, "named")
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    token_files.write_token_files(piece_segmentation.encode_pieces(df, join_parts=True), path, id_column="doc_id")
+    got = [(r.doc_id, r.tokens) for r in token_files.count_named_documents(spark, path).collect()]
+    want = [(i, len(vocabulary.encode([text or ""])[0])) for i, text in texts]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_top_k_is_exact(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_VECTORS", 50)
     monkeypatch.setattr(top_k, "BLOCK_QUERIES", 7)
