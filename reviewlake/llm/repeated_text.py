@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
@@ -124,7 +125,9 @@ class RepeatedStrings:
         return _packed([(int(g), hashes[group == g].tobytes()) for g in np.unique(group)], SHARED)
 
     def send_strings(self, table: pa.Table, shared: pa.Table) -> pa.Table:
-        """What stands around each anchor whose half is shared."""
+        """What stands around each anchor whose half is shared.  Where texts of
+        the group agree in that, only the one with the smallest id sends it;
+        in the others all strings around the anchor are ``found`` already."""
         wanted = np.sort(_column(shared, "hashes", np.uint64))
         if not len(wanted) or not table.num_rows:
             return _packed([], STRINGS)
@@ -146,12 +149,38 @@ class RepeatedStrings:
                     column.append(values)
         if not columns[0]:
             return _packed([], STRINGS)
-        joined = [np.concatenate(c) for c in columns]
-        return _dealt(joined[0], self.parts, table["__group"][0].as_py(), joined, STRINGS)
+        joined, group = [np.concatenate(c) for c in columns], table["__group"][0].as_py()
+        later = self._later(joined[0], joined[1], joined[3], joined[4])
+        _, docs, at, _, room = (c[later] for c in joined)
+        first, last = np.uint64(self.rest) - room[:, 1].astype(np.uint64), room[:, 0].astype(np.uint64)
+        found = (np.uint64(2) << last) - (np.uint64(1) << first)  # each reach that the text has room for
+        joined = [c[~later] for c in joined]
+        sent = _dealt(joined[0], self.parts, group, [*joined, np.empty((len(joined[0]), 0))], STRINGS)
+        if not len(docs):
+            return sent
+        return pa.concat_tables([sent, _packed(
+            [(group, group, b"", docs.tobytes(), at.tobytes(), b"", b"", found.tobytes())], STRINGS)])
+
+    def _later(self, hashes: np.ndarray, docs: np.ndarray, around: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Whether a text with a smaller id has the same around the same half."""
+        width = around.shape[1] + 2
+        words = np.zeros((len(docs), -(-width // 8) * 8), np.uint8)
+        words[:, :width - 2], words[:, width - 2:width] = around, room
+        keys = hashes
+        for word in words.view(np.uint64).T:
+            keys = mix(keys * np.uint64(_BASE) + word)
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        least = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.append(starts, len(docs))))
+        later = np.empty(len(docs), bool)
+        later[order] = docs[order] > least
+        return later
 
     def earlier_strings(self, table: pa.Table) -> pa.Table:
         """For each anchor the strings around it, by the bytes before it, that
         also start in a text with a smaller id."""
+        known = pc.greater(pc.binary_length(table["found"]), 0)
+        settled, table = table.filter(known).select(FOUND.names), table.filter(pc.invert(known))
         hashes, docs = _column(table, "hashes", np.uint64), _column(table, "docs", np.int64)
         order = np.argsort(docs, kind="stable")
         hashes, docs = hashes[order], docs[order]
@@ -173,8 +202,9 @@ class RepeatedStrings:
             if reach < self.rest:
                 before += _BYTES[around[:, self.rest - 1 - reach]] * np.uint64(pow(_BASE, reach, 1 << 64))
         group, at = _sender(table, "docs", 8)[order], _column(table, "positions", np.int32)[order]
-        return _packed([(int(g), *(c[(group == g) & (found > 0)].tobytes() for c in (docs, at, found)))
-                        for g in np.unique(group[found > 0])], FOUND)
+        return pa.concat_tables([settled, _packed(
+            [(int(g), *(c[(group == g) & (found > 0)].tobytes() for c in (docs, at, found)))
+             for g in np.unique(group[found > 0])], FOUND)])
 
     def remove(self, table: pa.Table, earlier: pa.Table) -> pa.Table:
         """The texts with the bytes that earlier strings cover taken out."""
@@ -207,7 +237,7 @@ def _fields(*names: str) -> StructType:
 
 HALVES = _fields("part", "group", "hashes", "several")
 SHARED = _fields("group", "hashes")
-STRINGS = _fields("part", "group", "hashes", "docs", "positions", "around", "room")
+STRINGS = _fields("part", "group", "hashes", "docs", "positions", "around", "room", "found")
 FOUND = _fields("group", "docs", "positions", "found")
 RESULTS = [StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
            StructField("n_spans", LongType()), StructField("kept", BinaryType())]

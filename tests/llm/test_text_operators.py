@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlake.llm import personal_data, quality_rules, repeated_text, shingle_join
@@ -79,6 +81,14 @@ def test_repeated_strings(frame, texts):
     assert got == want
 
 
+def test_copies_in_a_group_send_their_strings_once():
+    text = "".join(random.Random(2).choices("abcdef ", k=400))
+    table = pa.table({"doc_id": range(40), "text": [text] * 40, "__group": pa.array([3] * 40, pa.int32())})
+    steps = repeated_text.RepeatedStrings(50, 4, 0, 1)
+    sent = steps.send_strings(table, steps.shared_halves(steps.send_halves(table))).to_pylist()
+    assert {doc for row in sent if row["hashes"] for doc in np.frombuffer(row["docs"], np.int64)} == {0}
+
+
 def test_rule_counts(frame, texts):
     for row in quality_rules.with_rules(frame).collect():
         text = texts[row.doc_id] or ""
