@@ -40,8 +40,7 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _SECRET = re.compile(r"(?i)(?:token|secret|password|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
                      r"([A-Za-z0-9_/+=-]{16,})")
-_SECRET_WORDS = ("token", "secret", "password", "key", "TOKEN", "SECRET", "PASSWORD", "KEY",
-                 "Token", "Secret", "Password", "Key")
+_SECRET_WORDS = ("token", "secret", "password", "key")
 
 Span = tuple[str, int, int, float]
 
@@ -101,7 +100,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
             found = found.rpartition(" ")[0]
         if len(found) >= 15 and not text[max(0, m.start() - 1):m.start()].isalnum():
             yield "iban", m.start(), m.start() + len(found)
-    if any(word in text for word in _SECRET_WORDS):
+    folded = text.casefold()  # as the pattern, which ignores case
+    if any(word in folded for word in _SECRET_WORDS):
         for m in _SECRET.finditer(text):
             if re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1]):
                 yield "secret", m.start(1), m.end(1)

@@ -124,6 +124,8 @@ def test_quality_tells_trusted_from_other_texts(spark):
     ("123-45-6789", ""),
     ("ssn 123-45-6789", "ssn:4:15"),
     ('token = "abc123def456abc123def456"', "secret:9:33"),
+    ("passWord=abc123def456abc123def456", "secret:9:33"),
+    ("toKen: abc123def456abc123def456", "secret:7:31"),
     ("", ""), (None, ""),
 ])
 def test_personal_data(text, spans):
