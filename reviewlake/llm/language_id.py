@@ -28,7 +28,10 @@ FAMILY = {language: family for family, members in FAMILIES.items() for language
 UNDETERMINED = "und"
 BINS = 8192
 SAMPLE_PER_LANGUAGE = 400
-MAX_LANGUAGES = 60
+# Texts of all languages together; with more than 60 languages each gives fewer.
+SAMPLE_TEXTS = 60 * SAMPLE_PER_LANGUAGE
+# So many that a hash draws some of every language.
+LEAST_PER_LANGUAGE = 30
 
 # Bytes as 6-bit letters: 0 between words, a-z, and the bytes of non-ASCII
 # letters folded onto the rest.
@@ -213,15 +216,16 @@ def train(profiles: np.ndarray, languages: list[str]) -> LanguageModel:
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        id_column: str = "doc_id",
                        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fits a model to a sample of about ``per_language`` texts of each of the
-    ``MAX_LANGUAGES`` most frequent values of ``lang``, chosen by a hash of
-    the id.  Only bin shares, at most ``BINS`` a text, reach the driver.  Texts that are
+    """Fits a model to a sample of about ``per_language`` texts of every value
+    of ``lang``, chosen by a hash of the id; fewer of each where all would be
+    more than ``SAMPLE_TEXTS``.  Only bin shares, at most ``BINS`` a text, reach the driver.  Texts that are
     null or without a letter teach nothing."""
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = (labelled.where(F.col(lang).isNotNull()).groupBy(lang).count()
-              .orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES).collect())
+              .orderBy(F.desc("count"), lang).collect())
     if not counts:
         raise ValueError("no row names its language")
+    per_language = min(per_language, max(LEAST_PER_LANGUAGE, SAMPLE_TEXTS // len(counts)))
     draw = F.pmod(F.xxhash64(id_column), F.lit(1_000_003)) / 1_000_003
     chosen: Column = F.lit(False)
     for language, count in counts:

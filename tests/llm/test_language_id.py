@@ -23,3 +23,12 @@ def test_odd_texts(spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.with_language(odd, model).collect()}
     assert [got[i] for i in (1, 2, 3)] == [("und", 0.0)] * 3
     assert (got[4][0], got[5][0]) == ("en", "es")
+
+
+def test_every_labelled_language_is_learned(spark):
+    # Languages are made up: each has one word of its own.
+    words = {f"x{i:02}": f"{chr(97 + i % 26)}{chr(97 + i // 26)}" * 4 for i in range(62)}
+    rows = [(i, f"{word} {word}", lang) for i, (lang, word) in enumerate(sorted(words.items()) * 2)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    told = language_id.with_language(labelled, language_id.fit_language_model(labelled)).collect()
+    assert {r.lang_pred for r in told} == set(words)
