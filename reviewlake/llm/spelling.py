@@ -2,8 +2,8 @@
 word.
 
 Two disjoint bigrams of a word are its pivots.  One changed, added or missing
-letter can't touch both, so a near word still has one of them, at most one
-place further.  Bigrams are ordered from rare to frequent; of two near words,
+letter can't touch both, so a near word still has one of them, with all that
+lies on the far side of the edit.  Bigrams are ordered from rare to frequent; of two near words,
 the one whose three first bigrams end earlier in that order has a pivot among
 the first bigrams of the other.  Only those few, rare bigrams are joined."""
 
@@ -50,7 +50,7 @@ def _pivots(places: list[int], weights: list[int]) -> tuple[int, int]:
 
 
 def _signatures(words: DataFrame) -> DataFrame:
-    """For each word its first bigrams (``gram``, ``place``) in the order from
+    """For each word its first bigrams (by ``place``) in the order from
     rare to frequent, and whether each is a pivot."""
     counts = words.select(F.explode(_bins(F.col("word"))).alias("bin")).groupBy("bin").count().collect()
     frequency = np.zeros(BINS, np.int64)
@@ -67,14 +67,14 @@ def _signatures(words: DataFrame) -> DataFrame:
                 last = sorted(order)[2]
                 places = [i for i, rank in enumerate(order) if rank <= last]
                 pivots = _pivots(places, [order[i][0] for i in places])
-                found += [(word, grams[i], i, len(word), i in pivots) for i in places]
-            columns = zip(*found, strict=True) if found else [[]] * 5
-            types = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.bool_())
+                found += [(word, i, len(word), i in pivots) for i in places]
+            columns = zip(*found, strict=True) if found else [[]] * 4
+            types = (pa.string(), pa.int32(), pa.int32(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["word", "gram", "place", "letters", "pivot"])
+                                             names=["word", "place", "letters", "pivot"])
 
     return words.select("word", _bins(F.col("word"))).mapInArrow(
-        sign, "word string, gram string, place int, letters int, pivot boolean")
+        sign, "word string, place int, letters int, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -86,14 +86,15 @@ def near_words(words: DataFrame) -> DataFrame:
     path = new_output_dir(words.sparkSession, "bigrams")
     _signatures(words.select("word").where(F.length("word") >= 4).distinct()).write.parquet(path)
     first = words.sparkSession.read.parquet(path)
-    # (difference in length, shift of the pivot) that one edit can cause.
-    moves = F.array(*(F.struct(F.lit(a).alias("letters"), F.lit(b).alias("place"))
-                      for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))))
-    pivots = first.where("pivot").select(F.col("word").alias("near"), "gram", "place", "letters",
-                                         F.explode(moves).alias("move")).select(
-        "near", "gram", (F.col("place") + F.col("move.place")).alias("place"),
-        (F.col("letters") + F.col("move.letters")).alias("letters"))
-    pairs = (first.join(pivots, ["gram", "place", "letters"])
+    # The edit lies on one side of a pivot that survives, so the pivot and all on
+    # its other side are equal, at the same distance from that end of the word.
+    sides = F.array(
+        F.struct(F.lit("left").alias("side"), F.substr("word", F.lit(1), F.col("place") + 2).alias("part")),
+        F.struct(F.lit("right").alias("side"), F.substr("word", F.col("place") + 1).alias("part")))
+    parts = first.select("word", "letters", "pivot", F.inline(sides))
+    pivots = parts.where("pivot").select(F.col("word").alias("near"), "side", "part", F.explode(
+        F.array(F.col("letters") - 1, F.col("letters"), F.col("letters") + 1)).alias("letters"))
+    pairs = (parts.join(pivots, ["part", "side", "letters"])
              .where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "near"))
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
