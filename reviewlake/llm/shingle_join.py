@@ -2,8 +2,9 @@
 such links make.
 
 A pair with a Jaccard similarity of the threshold or more differs in few
-shingles.  So when each set is cut into more parts than that, at least one part
-is the same in both: sets that share a part are candidates.  Candidates that
+shingles.  When chance deals the shingles to parts, a part is the same in both
+sets one time in five or more, but hardly ever in sets that only share a
+passage: sets that share one of many parts are candidates.  Candidates that
 hang together are then compared in tiles of similar set size, first by hashed
 bitmaps, whose bit counts bound the overlap from above, then by their sorted
 shingles."""
@@ -26,6 +27,8 @@ from reviewlake.session import new_output_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 TILE_SETS = 2048
+# Texts for each group of rows that one Python call gets.
+TEXTS_TOGETHER = 20_000
 
 # Largest set size, plus one, of each band.  A set's partners lie in its own
 # band or the next ones.
@@ -35,23 +38,28 @@ while _BANDS[-1] < 1 << 40:
 _BANDS = np.array(_BANDS)
 
 
+# Parts of a set that are compared; a link that shares none of them is missed.
+# At the threshold that happens less than once in 50 million, above it less often.
+PARTS = 80
+# Differences for each part.  (1 - 1 / parts) ** differences stays above 0.2.
+_SPREAD = 1.6
+_SALTS = mix(np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 @lru_cache(maxsize=4096)
 def _plans(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     """(band, most differences) under which a set of ``size`` is filed: its own
-    band, and the one below if a smaller partner may lie there."""
-    band = int(np.searchsorted(_BANDS, size, "right"))
-    bands = [band, band - 1] if -(-size * percent // 100) < _BANDS[band - 1] else [band]
-    return tuple((b, int(_BANDS[b] - 1) * (100 - percent) // percent) for b in bands)
+    band, and those below in which a smaller partner may lie."""
+    least, band = np.searchsorted(_BANDS, [-(-size * percent // 100), size], "right")
+    return tuple((int(b), int(_BANDS[b] - 1) * (100 - percent) // percent) for b in range(least, band + 1))
 
 
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets with enough in common share at least one.
 
     With at most one difference these are the set and the set less each
-    shingle.  Otherwise they are the parts of the set, a quarter more than the
-    differences so that empty parts, which say nothing, do not count; a set
-    leaves too many parts empty with a chance of about one in a million, and
-    only then could a link be missed."""
+    shingle.  Otherwise the shingles are dealt to parts, several times over if
+    the set is small, and ``PARTS`` of these parts have a hash."""
     hashed, found = mix(shingles), []
     for band, differences in _plans(len(shingles), percent):
         name = mix(np.array([band], np.uint64) + np.uint64(1 << 40))
@@ -59,11 +67,14 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             whole = hashed.sum(dtype=np.uint64)
             parts = np.append(whole - hashed if differences else hashed[:0], whole)
         else:
-            count = max(8, (differences + 1) * 5 // 4 + 1)
-            place = (shingles % np.uint64(count)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
+            count = max(3, int(np.ceil(differences / _SPREAD)))
+            deals = -(-PARTS // count)
+            place = (mix(shingles + _SALTS[:deals, None]) % np.uint64(count)).astype(np.int64)
+            place = (place + np.arange(deals)[:, None] * count).ravel()
+            few = np.flatnonzero(place < PARTS)
+            order = few[np.argsort(place[few], kind="stable")]
             starts = np.flatnonzero(np.diff(place[order], prepend=-1))
-            parts = np.add.reduceat(hashed[order], starts) + mix(place[order][starts].astype(np.uint64))
+            parts = np.add.reduceat(hashed[order % len(hashed)], starts) + mix(place[order][starts].astype(np.uint64))
         found.append(mix(parts + name))
     return np.concatenate(found)
 
@@ -83,10 +94,9 @@ def with_shingle_sets(df: DataFrame, text: str, words: int) -> DataFrame:
                           make)
 
 
-def _candidates(df: DataFrame, text: str, words: int, percent: int) -> DataFrame:
+def _candidates(df: DataFrame, text: str, words: int, percent: int, parts: int) -> DataFrame:
     """Pairs (``src``, ``dst``) of set ids that join all sets that share a
     signature: each with the smallest id among them."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = StructType([StructField("part", IntegerType()), StructField("signatures", BinaryType()),
                          StructField("sets", BinaryType())])
 
@@ -168,17 +178,18 @@ def shingle_components(df: DataFrame, id_column: str = "doc_id", text: str = "te
     Two texts link when their sets' Jaccard similarity is ``percent`` / 100 or
     more; ``component_id`` is the smallest id that links reach.  A text with
     fewer words is one shingle; one without words, or null, has none and stays
-    alone.  Other columns are ignored."""
+    alone.  Without rows the result is empty.  Other columns are ignored."""
     spark = df.sparkSession
     texts = df.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     path = new_output_dir(spark, "shingle-sets")
     with_shingle_sets(texts, "text", words).select("id", "n_shingles", "set_id").write.parquet(path)
     rows = spark.read.parquet(path)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TEXTS_TOGETHER))
     # One text stands for all that have the same set.
     sets = (rows.where(F.col("set_id").isNotNull()).groupBy("set_id")
             .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")))
 
-    near = component_links(_candidates(texts, "text", words, percent))
+    near = component_links(_candidates(texts, "text", words, percent, parts))
     members = (near.select(F.col("v").alias("set_id"), F.col("component").alias("cluster"))
                .unionByName(near.select(F.col("component").alias("set_id"), F.col("component").alias("cluster")).distinct())
                .join(sets, "set_id"))
@@ -188,7 +199,6 @@ def shingle_components(df: DataFrame, id_column: str = "doc_id", text: str = "te
     banded = members.withColumn("band", F.explode(F.array(band, band - 1)))
     crowds = banded.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tiles = (banded.join(crowds, ["cluster", "band"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("id", "set_id", F.xxhash64("cluster", "band", F.least("own", "other"), F.greatest("own", "other"))
