@@ -209,22 +209,23 @@ def train(profiles: np.ndarray, languages: list[str]) -> LanguageModel:
     members = {family: sorted(set(labels[families == family])) for family in sorted(set(families))}
     language_pairs = {family: machines(np.where(families == family, labels, None))
                       for family, found in members.items() if len(found) > 1}
-    return LanguageModel(np.array(columns).T.reshape(BINS + 1, -1), np.array(biases), family_pairs, language_pairs,
+    return LanguageModel(np.array(columns).T.reshape(BINS + 1, len(columns)), np.array(biases), family_pairs, language_pairs,
                          {family: found[0] for family, found in members.items() if len(found) == 1})
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        id_column: str = "doc_id",
-                       per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+                       per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fits a model to a sample of about ``per_language`` texts of every value
     of ``lang``, chosen by a hash of the id; fewer of each where all would be
-    more than ``SAMPLE_TEXTS``.  Only bin shares, at most ``BINS`` a text, reach the driver.  Texts that are
-    null or without a letter teach nothing."""
+    more than ``SAMPLE_TEXTS``.  Only bin shares, at most ``BINS`` a text, reach
+    the driver.  Texts that are null or without a letter teach nothing; if no
+    other text names its language there is no model."""
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = (labelled.where(F.col(lang).isNotNull()).groupBy(lang).count()
+    counts = (usable.groupBy(lang).count()
               .orderBy(F.desc("count"), lang).collect())
     if not counts:
-        raise ValueError("no row names its language")
+        return None
     per_language = min(per_language, max(LEAST_PER_LANGUAGE, SAMPLE_TEXTS // len(counts)))
     draw = F.pmod(F.xxhash64(id_column), F.lit(1_000_003)) / 1_000_003
     chosen: Column = F.lit(False)
@@ -237,16 +238,22 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     sample = append_columns(usable.where(chosen).select(F.col(lang).alias("lang"), F.col(text).alias("text")),
                             "text", [StructField("profile", BinaryType(), False)], share)
     rows = sorted(sample.select("lang", "profile").collect())
+    if not rows:
+        return None
     return train(_dense([row.profile for row in rows]), [row.lang for row in rows])
 
 
-def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def with_language(df: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """``df`` with ``lang_pred`` and ``score`` (0 to 1) for every whole text;
-    ``und`` and 0 where it is null or has no letter."""
+    ``und`` and 0 where it is null or has no letter, and everywhere without a
+    model.  Without rows the result is empty."""
     fields = [StructField("lang_pred", StringType(), False), StructField("score", DoubleType(), False)]
 
     def make(column: pa.Array) -> list[pa.Array]:
-        languages, scores = model.predict(column)
+        if model is None:
+            languages, scores = [UNDETERMINED] * len(column), np.zeros(len(column))
+        else:
+            languages, scores = model.predict(column)
         return [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
 
     return append_columns(df, text, fields, make)

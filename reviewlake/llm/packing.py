@@ -100,7 +100,8 @@ def pack_documents(df: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     def run(batches):
         words, packer = word_tokens(definition), Packer(capacity)
-        documents: dict[int, tuple[object, bytes]] = {}
+        # Id, number of tokens, and the ids that wait, with the position of their first one.
+        documents: dict[int, tuple[object, int, bytes, int]] = {}
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         number, sequence = 0, TaskContext.get().partitionId() << 33
         key_type = None
@@ -111,8 +112,8 @@ def pack_documents(df: DataFrame, id_column: str = "doc_id", text: str = "text",
             for pieces in sequences:
                 offset = 0
                 for document, start, stop in pieces:
-                    doc_id, ids = documents[document]
-                    values = (doc_id, start, stop - start, ids[4 * start:4 * stop], len(ids) // 4,
+                    doc_id, tokens, ids, first = documents[document]
+                    values = (doc_id, start, stop - start, ids[4 * (start - first):4 * (stop - first)], tokens,
                               sequence, offset)
                     for column, value in zip(columns, values, strict=True):
                         column.append(value)
@@ -126,10 +127,13 @@ def pack_documents(df: DataFrame, id_column: str = "doc_id", text: str = "text",
             key_type = batch.column(key).type
             for doc_id, content in zip(batch.column(key), batch.column(source), strict=True):
                 ids = words.encode((content.as_py() or "").encode()) + end
-                documents[number] = (doc_id.as_py(), ids)
-                if full := packer.add(number, len(ids) // 4):
+                tokens = len(ids) // 4
+                documents[number] = (doc_id.as_py(), tokens, ids, 0)
+                if full := packer.add(number, tokens):
                     for at in range(0, len(full), POOL_SEQUENCES):
                         yield rows(full[at:at + POOL_SEQUENCES])
+                    whole = len(full) * capacity  # only the rest of a long text waits
+                    documents[number] = (doc_id.as_py(), tokens, ids[4 * whole:], whole)
                 number += 1
                 if packer.tokens >= POOL_SEQUENCES * capacity:
                     yield rows(packer.pool())

@@ -10,9 +10,9 @@ chunk is entered, and then every chunk traces its own part of the path."""
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,13 @@ from reviewlake.session import new_output_dir
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS = 700_000
+# Chunks of long texts for each task.
+CHUNKS_TOGETHER = 8
+# A kept word takes about 250 bytes.
+CACHED_WORDS = 500_000
 SHORT_WORD = 32
 # Characters of texts that are encoded together.
-TOGETHER_CHARS = 1 << 23
+TOGETHER_CHARS = 1 << 21
 # Words whose paths are found side by side; bounds the memory that takes.
 TOGETHER_WORDS = 1 << 14
 NEVER = -(1 << 60)
@@ -66,7 +69,7 @@ class Vocabulary:
         self.raw = [text.encode() for text in self.text]
         for byte, i in self.byte.items():
             self.raw[i] = bytes([byte])
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, bytes] = {}
         # Hashes of all beginnings of pieces, with the score of those that are
         # pieces themselves; characters that are pieces.
         known = {text[:n]: (0, NEVER) for text in self.pieces for n in range(1, len(text))} | self.pieces
@@ -103,8 +106,8 @@ class Vocabulary:
             end = start[end]
         return ids[::-1]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of whole texts.  No piece holds a line break, or a space after
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, 32 bits each.  No piece holds a line break, or a space after
         another character, so each word, with the spaces before it, stands
         alone; the ids of words are kept for later texts."""
         words = [_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
@@ -112,7 +115,7 @@ class Vocabulary:
         if len(self._words) + len(distinct) > CACHED_WORDS:
             self._words = {}
         self._learn([word for word in distinct if word not in self._words])
-        return [list(chain.from_iterable(map(self._words.__getitem__, found))) for found in words]
+        return [b"".join(map(self._words.__getitem__, found)) for found in words]
 
     def _learn(self, words: list[str]) -> None:
         """Keeps the ids of ``words``."""
@@ -121,7 +124,7 @@ class Vocabulary:
             if len(word) <= SHORT_WORD and self._letters.issuperset(word):
                 short.append(word)
             else:
-                self._words[word] = tuple(self.spell(word, self.forward(word, [0])[1], len(word)))
+                self._words[word] = array("i", self.spell(word, self.forward(word, [0])[1], len(word))).tobytes()
         short.sort(key=len)
         for at in range(0, len(short), TOGETHER_WORDS):
             self._learn_short(short[at:at + TOGETHER_WORDS])
@@ -157,7 +160,7 @@ class Vocabulary:
             while end:
                 found.append(ids[end])
                 end = before[end]
-            self._words[word] = tuple(found[::-1])
+            self._words[word] = array("i", found[::-1]).tobytes()
 
     def decode(self, ids: Iterable[int], first: bool = True) -> str:
         """The text of ``ids``; the ``first`` of a text start with a space that
@@ -235,22 +238,28 @@ def _mapped(df: DataFrame, added: str, make) -> DataFrame:
 
 def _segment_giants(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     """Ids of the chunks of texts (``row``, ``text``) with spaces replaced."""
+    characters = texts.agg(F.sum(F.length("text"))).collect()[0][0] or 0
+    # A number given here stands; left alone, so few bytes would share one task.
+    tasks = 1 + characters // (CHUNKS_TOGETHER * chunk_chars)
+
+    def spread(chunks: DataFrame) -> DataFrame:
+        return chunks.repartition(tasks, "row", "chunk")
+
     def vocabulary() -> Vocabulary:
         return shared_vocabulary(model)
 
     longest = shared_vocabulary(model).longest
     last = F.greatest(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars)).cast("long")
-    chunks = (texts.select("row", "text", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("chunk"))
+    chunks = spread(texts.select("row", "text", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("chunk"))
               .select("row", "chunk",
                       F.expr(f"substring(text, int(chunk * {chunk_chars} + 1), {chunk_chars + longest})").alias("text"),
                       F.least(F.lit(chunk_chars), F.length("text") - F.col("chunk") * chunk_chars)
-                      .cast("int").alias("length"))
-              .repartition("row", "chunk"))
+                      .cast("int").alias("length")))
 
     matrices = _mapped(chunks, "matrix",
                        lambda r: transfer(vocabulary(), r["text"], r["length"]).ravel().tolist())
     entries = matrices.groupBy("row").applyInArrow(_entries, "row long, chunk long, entry array<bigint>")
-    entered = chunks.join(entries, ["row", "chunk"])
+    entered = spread(chunks.join(entries, ["row", "chunk"]))
 
     def back(r) -> list[int]:
         _, start = vocabulary().forward(r["text"], r["entry"])
@@ -269,7 +278,7 @@ def _segment_giants(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFra
         end = r["length"] + r["leave"]
         return vocabulary().spell(r["text"], vocabulary().forward(r["text"], r["entry"])[1], end)
 
-    return _mapped(entered.join(exits, ["row", "chunk"]), "ids", ids)
+    return _mapped(spread(entered.join(exits, ["row", "chunk"])), "ids", ids)
 
 
 def _model(path: str | None) -> bytes:
@@ -294,13 +303,15 @@ def encode_pieces(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     def run(batches):
         vocabulary = shared_vocabulary(content)
         for batch in batches:
-            texts, ids = [t or "" for t in batch["text"].to_pylist()], []
-            ends = np.cumsum([len(t) for t in texts]) // TOGETHER_CHARS
-            for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                ids += vocabulary.encode([texts[i] for i in group])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([0] * len(ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
-                names=schema.names)
+            size = max(1, batch.num_rows * TOGETHER_CHARS // max(1, batch.column(1).nbytes))
+            for at in range(0, batch.num_rows, size):
+                group = batch.slice(at, size)
+                ids = vocabulary.encode([t or "" for t in group.column(1).to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                 pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [group.column(0), pa.array(np.zeros(len(ids), np.int64)), found], names=schema.names)
 
     # Written once, so that the row numbers outlive a lost executor.
     held = new_output_dir(df.sparkSession, "giant-texts")
@@ -328,8 +339,8 @@ def decode_pieces(df: DataFrame, ids: str = "ids", part: str = "part", model: st
     def run(batches):
         vocabulary = shared_vocabulary(content)
         for batch in batches:
-            texts = [vocabulary.decode(i or [], first=not p)
-                     for i, p in zip(batch[ids].to_pylist(), batch[part].to_pylist(), strict=True)]
+            texts = [vocabulary.decode(i.values.to_numpy().tolist() if i.is_valid else [], first=not p.as_py())
+                     for i, p in zip(batch[ids], batch[part], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return df.mapInArrow(run, schema)

@@ -84,6 +84,15 @@ def _sender(table: pa.Table, column: str, size: int) -> np.ndarray:
     return np.repeat(table["group"].to_numpy(), [len(b) // size for b in table[column].to_pylist()])
 
 
+def _by_group(group: np.ndarray, columns: list[np.ndarray], schema: StructType) -> pa.Table:
+    """A row for each group: its number and its entries of the columns."""
+    order = np.argsort(group, kind="stable")
+    group, columns = group[order], [c[order] for c in columns]
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    return _packed([(int(group[a]), *(c[a:b].tobytes() for c in columns))
+                    for a, b in zip(starts, np.append(starts, len(group))[1:], strict=True)], schema)
+
+
 class RepeatedStrings:
     """The steps that run in tasks, for strings of ``length`` bytes."""
 
@@ -121,8 +130,7 @@ class RepeatedStrings:
         starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
         sizes = np.diff(np.append(starts, len(hashes)))
         shared = np.repeat((sizes > 1) | np.maximum.reduceat(several, starts).astype(bool), sizes)
-        hashes, group = hashes[shared], group[shared]
-        return _packed([(int(g), hashes[group == g].tobytes()) for g in np.unique(group)], SHARED)
+        return _by_group(group[shared], [hashes[shared]], SHARED)
 
     def send_strings(self, table: pa.Table, shared: pa.Table) -> pa.Table:
         """What stands around each anchor whose half is shared.  Where texts of
@@ -202,9 +210,8 @@ class RepeatedStrings:
             if reach < self.rest:
                 before += _BYTES[around[:, self.rest - 1 - reach]] * np.uint64(pow(_BASE, reach, 1 << 64))
         group, at = _sender(table, "docs", 8)[order], _column(table, "positions", np.int32)[order]
-        return pa.concat_tables([settled, _packed(
-            [(int(g), *(c[(group == g) & (found > 0)].tobytes() for c in (docs, at, found)))
-             for g in np.unique(group[found > 0])], FOUND)])
+        some = found > 0
+        return pa.concat_tables([settled, _by_group(group[some], [docs[some], at[some], found[some]], FOUND)])
 
     def remove(self, table: pa.Table, earlier: pa.Table) -> pa.Table:
         """The texts with the bytes that earlier strings cover taken out."""

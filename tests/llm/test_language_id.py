@@ -32,3 +32,17 @@ def test_every_labelled_language_is_learned(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
     told = language_id.with_language(labelled, language_id.fit_language_model(labelled)).collect()
     assert {r.lang_pred for r in told} == set(words)
+
+
+def test_tables_without_usable_labels(spark):
+    # Made up for the test.
+    schema = "doc_id long, text string, lang string"
+    for rows in ([], [(1, "some words", None)], [(1, "12 3", "en"), (2, None, "de"), (3, "", "fr")]):
+        df = spark.createDataFrame(rows, schema)
+        model = language_id.fit_language_model(df)
+        assert model is None
+        told = language_id.with_language(df, model).collect()
+        assert [(r.lang_pred, r.score) for r in told] == [("und", 0.0)] * len(rows)
+    one = spark.createDataFrame([(1, "some words", "en"), (2, "5", None)], schema)
+    told = language_id.with_language(one, language_id.fit_language_model(one)).collect()
+    assert [r.lang_pred for r in sorted(told)] == ["en", "und"]

@@ -63,7 +63,7 @@ def test_chunks_encode_like_the_whole_text(frame):
         own = sorted((r.part, r.ids, r.text) for r in parts if r.doc_id == doc_id)
         spaced = "▁" * bool(text) + (text or "").replace(" ", "▁")
         whole = vocabulary.spell(spaced, vocabulary.forward(spaced, [0])[1], len(spaced))
-        assert [i for _, ids, _ in own for i in ids] == whole == vocabulary.encode([text or ""])[0]
+        assert [i for _, ids, _ in own for i in ids] == whole == np.frombuffer(vocabulary.encode([text or ""])[0], np.int32).tolist()
         assert "".join(t for _, _, t in own) == (text or "")
 
 
@@ -88,7 +88,7 @@ def test_every_document_has_one_count(spark, tmp_path):
     df = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
     token_files.write_token_files(piece_segmentation.encode_pieces(df, join_parts=True), path, id_column="doc_id")
     got = [(r.doc_id, r.tokens) for r in token_files.count_named_documents(spark, path).collect()]
-    want = [(i, len(vocabulary.encode([text or ""])[0])) for i, text in texts]
+    want = [(i, len(vocabulary.encode([text or ""])[0]) // 4) for i, text in texts]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
@@ -121,3 +121,24 @@ def test_preferences(spark):
     assert got[1].chosen_text == "<|turn|>assistant\nYes.<|end|>\n"
     assert [tuple(s) for s in got[1].rejected_segments] == [("<|turn|>assistant\n", False), ("No.<|end|>\n", True)]
     assert (got[2].chosen_text, got[2].rejected_text, got[4].rejected_text) == ("", "", "")
+
+
+def test_no_segmentation_of_the_library_scores_higher(spark, roots):
+    """The same file as a unigram model (kind 1 instead of 2, the last field of
+    that value) searches for the best total too."""
+    sentencepiece = pytest.importorskip("sentencepiece")
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        content = bytearray(f.read())
+    vocabulary = piece_segmentation.Vocabulary(bytes(content))
+    content[content.rfind(b"\x18\x02") + 1] = 1
+    library = sentencepiece.SentencePieceProcessor(model_proto=bytes(content))
+    texts = [r.text for r in spark.read.parquet(f"{roots['sf0.01']}/documents.parquet").select("text").collect()]
+    lines = sorted({line for text in texts for line in (text or "").split("\n")})
+    compared = 0
+    for line, ids in zip(lines, map(library.encode, lines), strict=True):
+        best = sum(map(library.get_score, ids))
+        if best > -1e8:  # no unscored piece
+            compared += 1
+            own = np.frombuffer(vocabulary.encode([line])[0], np.int32).tolist()
+            assert sum(map(library.get_score, own)) >= best and library.decode(own) == library.decode(ids), line
+    assert compared > 1000
