@@ -3,7 +3,10 @@ of each group of near-copies, cut repeated passages, redact personal data and
 pack the rest into training sequences.
 
 Every stage takes (spark, docs, sf_dir) and its result is written to the
-cluster's shared folder before the next one reads it."""
+cluster's shared folder before the next one reads it.  Null and empty texts are
+in no language and go first; repeated rows are near-copies, but share an id and
+stay together; an empty table stays empty.  Further columns are kept as they
+are until packing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +21,35 @@ from reviewlake.session import new_output_dir
 MIN_LANGUAGE_SCORE = 0.2
 
 
+def _own(name: str) -> str:
+    return name if name in ("doc_id", "text") else f"own_{name}"
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns renamed, so that no operator's result replaces one."""
+    return docs.toDF(*map(_own, docs.columns))
+
+
+def _documents(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the documents under their own names."""
+    return df.select(*(F.col(_own(name)).alias(name) for name in columns))
+
+
 def _with_text(df: DataFrame, text, columns: list[str]) -> DataFrame:
     """``df`` with a new text and its length, in the columns of the documents."""
-    return df.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    return _documents(df.withColumn("text", text).withColumn("own_n_chars", F.length("text").cast("long")), columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters or that resemble no known language, and
-    names the language of those that have none."""
-    told = with_language(docs, fit_language_model(docs))
-    return (told.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    names the language of those that have none.  Where no document names its
+    language there is nothing to compare with, and all stay."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs
+    told = with_language(_set_apart(docs), model)
+    kept = told.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return _documents(kept.withColumn("own_lang", F.coalesce("own_lang", "lang_pred")), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +61,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings that an earlier document holds; documents of which nothing
     but white space is left go."""
-    left = remove_repeats(docs)
+    left = remove_repeats(_set_apart(docs))
     # A cut may split a character; what remains of it is no text.
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
@@ -50,7 +71,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by its kind."""
-    return _with_text(with_personal_data(docs), F.col("redacted"), docs.columns)
+    return _with_text(with_personal_data(_set_apart(docs)), F.col("redacted"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
