@@ -48,6 +48,15 @@ def _hash(text: str) -> int:
     return value
 
 
+def _split_words(text: str) -> list[str]:
+    """Words with the spaces before them, and line breaks."""
+    if text.startswith(" ") or "  " in text or "\n " in text or SPACE in text:
+        return _WORD.findall(SPACE + text.replace(" ", SPACE))
+    # Single spaces only, so plain splitting does, which is several times faster.
+    words = (SPACE + text).replace(" ", f" {SPACE}").replace("\n", " \n ").split(" ")
+    return [word for word in words if word] if "\n" in text else words
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model with whole-number scores.
 
@@ -110,7 +119,7 @@ class Vocabulary:
         """Ids of whole texts, 32 bits each.  No piece holds a line break, or a space after
         another character, so each word, with the spaces before it, stands
         alone; the ids of words are kept for later texts."""
-        words = [_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        words = [_split_words(text) if text else [] for text in texts]
         distinct = set().union(*words)
         if len(self._words) + len(distinct) > CACHED_WORDS:
             self._words = {}
