@@ -51,7 +51,8 @@ def _pivots(places: list[int], weights: list[int]) -> tuple[int, int]:
 
 def _signatures(words: DataFrame) -> DataFrame:
     """For each word its first bigrams (by ``place``) in the order from
-    rare to frequent, and whether each is a pivot."""
+    rare to frequent, whether each is a pivot, and the letters it has as bits
+    (``alphabet``)."""
     counts = words.select(F.explode(_bins(F.col("word"))).alias("bin")).groupBy("bin").count().collect()
     frequency = np.zeros(BINS, np.int64)
     for bin_, count in counts:
@@ -67,14 +68,15 @@ def _signatures(words: DataFrame) -> DataFrame:
                 last = sorted(order)[2]
                 places = [i for i, rank in enumerate(order) if rank <= last]
                 pivots = _pivots(places, [order[i][0] for i in places])
-                found += [(word, i, len(word), i in pivots) for i in places]
-            columns = zip(*found, strict=True) if found else [[]] * 4
-            types = (pa.string(), pa.int32(), pa.int32(), pa.bool_())
+                alphabet = sum(1 << bit for bit in {ord(letter) % 63 for letter in word})
+                found += [(word, i, len(word), i in pivots, alphabet) for i in places]
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            types = (pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["word", "place", "letters", "pivot"])
+                                             names=["word", "place", "letters", "pivot", "alphabet"])
 
     return words.select("word", _bins(F.col("word"))).mapInArrow(
-        sign, "word string, place int, letters int, pivot boolean")
+        sign, "word string, place int, letters int, pivot boolean, alphabet long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -91,11 +93,13 @@ def near_words(words: DataFrame) -> DataFrame:
     sides = F.array(
         F.struct(F.lit("left").alias("side"), F.substr("word", F.lit(1), F.col("place") + 2).alias("part")),
         F.struct(F.lit("right").alias("side"), F.substr("word", F.col("place") + 1).alias("part")))
-    parts = first.select("word", "letters", "pivot", F.inline(sides))
-    pivots = parts.where("pivot").select(F.col("word").alias("near"), "side", "part", F.explode(
+    parts = first.select("word", "letters", "pivot", "alphabet", F.inline(sides))
+    pivots = parts.where("pivot").select(F.col("word").alias("near"), F.col("alphabet").alias("other"), "side", "part", F.explode(
         F.array(F.col("letters") - 1, F.col("letters"), F.col("letters") + 1)).alias("letters"))
+    # One edit changes two bits at most, which is quicker to see than the edit.
+    alike = F.bit_count(F.col("alphabet").bitwiseXOR(F.col("other"))) <= 2
     pairs = (parts.join(pivots, ["part", "side", "letters"])
-             .where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+             .where(alike & (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "near"))
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
