@@ -96,7 +96,8 @@ def with_shingle_sets(df: DataFrame, text: str, words: int) -> DataFrame:
 
 def _candidates(df: DataFrame, text: str, words: int, percent: int, parts: int) -> DataFrame:
     """Pairs (``src``, ``dst``) of set ids that join all sets that share a
-    signature: each with the smallest id among them."""
+    signature: for each of ``parts`` groups of signatures, every set with the
+    smallest id that it reaches there."""
     packed = StructType([StructField("part", IntegerType()), StructField("signatures", BinaryType()),
                          StructField("sets", BinaryType())])
 
@@ -123,12 +124,22 @@ def _candidates(df: DataFrame, text: str, words: int, percent: int, parts: int)
     def meet(table: pa.Table) -> pa.Table:
         signatures = np.frombuffer(b"".join(table["signatures"].to_pylist()), np.uint64)
         sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.int64)
-        order = np.lexsort((sets, signatures))
+        order = np.argsort(signatures, kind="stable")
         signatures, sets = signatures[order], sets[order]
-        first = np.flatnonzero(np.diff(signatures, prepend=~signatures[:1]))
-        smallest = np.repeat(sets[first], np.diff(np.append(first, len(sets))))
-        pairs = np.unique(np.stack([smallest, sets])[:, smallest != sets], axis=1)
-        return pa.table({"src": pairs[0], "dst": pairs[1]})
+        starts = np.flatnonzero(np.diff(signatures, prepend=~signatures[:1]))
+        sizes = np.diff(np.append(starts, len(sets)))
+        shared = np.repeat(sizes > 1, sizes)
+        found, who = np.unique(sets[shared], return_inverse=True)
+        sizes = sizes[sizes > 1]
+        starts = np.cumsum(sizes) - sizes
+        # Near-copies share many signatures; here they make one link for each set.
+        label, before = np.arange(len(found)), None
+        while len(found) and not np.array_equal(label, before):
+            before = label.copy()
+            np.minimum.at(label, who, np.repeat(np.minimum.reduceat(label[who], starts), sizes))
+            label = label[label]
+        linked = found[label] != found
+        return pa.table({"src": found[label][linked], "dst": found[linked]})
 
     return df.select(text).mapInArrow(sign, packed).groupBy("part").applyInArrow(meet, "src long, dst long")
 
@@ -184,7 +195,7 @@ def shingle_components(df: DataFrame, id_column: str = "doc_id", text: str = "te
     path = new_output_dir(spark, "shingle-sets")
     with_shingle_sets(texts, "text", words).select("id", "n_shingles", "set_id").write.parquet(path)
     rows = spark.read.parquet(path)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TEXTS_TOGETHER))
+    parts = max(8, -(-rows.count() // TEXTS_TOGETHER))
     # One text stands for all that have the same set.
     sets = (rows.where(F.col("set_id").isNotNull()).groupBy("set_id")
             .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")))
@@ -199,6 +210,7 @@ def shingle_components(df: DataFrame, id_column: str = "doc_id", text: str = "te
     banded = members.withColumn("band", F.explode(F.array(band, band - 1)))
     crowds = banded.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tiles = (banded.join(crowds, ["cluster", "band"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("id", "set_id", F.xxhash64("cluster", "band", F.least("own", "other"), F.greatest("own", "other"))
