@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 WHITE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 BINS = 8192
-TRUSTED_SAMPLE = 20_000
+# Trusted ids that are sent to every task, some 30 bytes each.
+BROADCAST_IDS = 5_000_000
 # A document is dropped when its mean log ratio lies this many standard
 # deviations below the mean of trusted documents.
 DEVIATIONS = 4
@@ -89,21 +90,17 @@ def _per_word(tokens: Column, use) -> Column:
         words_, lambda w, i: use(_bin(w), _bin(w, F.get(words_, i + 1)))))
 
 
-def log_ratios(texts: DataFrame, trusted: DataFrame, text: str = "text",
-               id_column: str = "doc_id") -> list[float]:
+def _count_bins(texts: DataFrame, tokens: Column, *by: str) -> list:
+    """How often each bin occurs in ``texts``, for each value of ``by``."""
+    return (texts.select(*by, F.explode(F.flatten(_per_word(tokens, F.array))).alias("bin"))
+            .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n")).collect())
+
+
+def log_ratios(trusted: list[int], everything: list[int]) -> list[float]:
     """Per bin, the log of its share among trusted texts over its share among
-    all texts, one occurrence added to each.  ``trusted`` holds ids, at most
-    ``TRUSTED_SAMPLE`` of them; the counts cover every row of ``texts``."""
-    marked = texts.join(F.broadcast(trusted.select(id_column).distinct().withColumn("__trusted", F.lit(1))),
-                        id_column, "left")
-    counts = (marked.select(F.explode(F.flatten(_per_word(words(F.col(text)), F.array))).alias("bin"), "__trusted")
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("all"), F.count("__trusted").alias("good")).collect())
-    everything, good = [1] * BINS, [1] * BINS
-    for row in counts:
-        everything[row["bin"]] += row["all"]
-        good[row["bin"]] += row["good"]
-    shift = math.log(sum(everything) / sum(good))
-    return [round(math.log(g / e) + shift, 5) for g, e in zip(good, everything, strict=True)]
+    all texts, one occurrence added to each."""
+    shift = math.log((sum(everything) + BINS) / (sum(trusted) + BINS))
+    return [round(math.log((t + 1) / (e + 1)) + shift, 5) for t, e in zip(trusted, everything, strict=True)]
 
 
 def mean_log_ratio(tokens: Column, ratios: list[float]) -> Column:
@@ -118,23 +115,30 @@ def with_quality(df: DataFrame, labels: DataFrame, text: str = "text", id_column
     ``kept``.
 
     ``labels`` (``id_column``, ``quality``) names trusted documents by quality
-    1; a sample of about ``TRUSTED_SAMPLE`` of them, chosen by a hash of the
-    id, stands for the target.  One half of it gives the ratios.  The other
-    half, which the ratios have not seen, gives the mean and deviation that set
-    the threshold.  A document is kept if the rules pass and its mean log ratio
-    is not below the threshold.  Without trusted documents the rules alone
-    decide.  Null texts have no words and fail the rules."""
+    1.  All of them and all rows of ``df`` give the ratios.  The threshold
+    follows from the mean and deviation of all trusted documents, each scored
+    by ratios of the half that it is not in: ratios favour the texts that they
+    were counted on.  A document is kept if the rules pass and its mean log
+    ratio is not below the threshold.  Without trusted documents the rules
+    alone decide.  Null texts have no words and fail the rules."""
     good = labels.where(F.col("quality") == 1).select(id_column).distinct()
-    total = max(1, good.count())
-    draw = F.pmod(F.xxhash64(id_column), F.lit(1_000_003)) / 1_000_003
-    trusted = good.where(draw < TRUSTED_SAMPLE / total)
-    fitted = F.pmod(F.xxhash64(id_column, F.lit("half")), F.lit(2)) == 0
-    ratios = log_ratios(df, trusted.where(fitted), text, id_column)
-    unseen = (df.join(F.broadcast(trusted.where(~fitted)), id_column, "left_semi")
-              .withColumn("words", words(F.col(text))).where(F.size("words") >= MIN_WORDS)
-              .select(mean_log_ratio(F.col("words"), ratios).alias("r")))
-    mean, deviation = unseen.agg(F.avg("r"), F.stddev_pop("r")).collect()[0]
+    # Few enough ids go to the texts; the texts of a corpus are shuffled only for more.
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
+    half = F.pmod(F.xxhash64(id_column, F.lit("half")), F.lit(2)).cast("int")
+    trusted = df.join(good, id_column, "left_semi").select(half.alias("half"), words(F.col(text)).alias("words"))
+    everything, halves = [0] * BINS, ([0] * BINS, [0] * BINS)
+    for row in _count_bins(df, words(F.col(text))):
+        everything[row["bin"]] = row["n"]
+    for row in _count_bins(trusted, F.col("words"), "half"):
+        halves[row["half"]][row["bin"]] = row["n"]
+    first, second = (log_ratios(counts, everything) for counts in halves)
+    unseen = F.when(F.col("half") == 0, mean_log_ratio(F.col("words"), second)).otherwise(
+        mean_log_ratio(F.col("words"), first))
+    mean, deviation = (trusted.where(F.size("words") >= MIN_WORDS).select(unseen.alias("r"))
+                       .agg(F.avg("r"), F.stddev_pop("r")).collect()[0])
     threshold = -math.inf if mean is None else mean - DEVIATIONS * deviation
+    ratios = log_ratios([a + b for a, b in zip(*halves, strict=True)], everything)
     return (with_rules(df, text).withColumn("log_ratio", mean_log_ratio(F.col("words"), ratios)).drop("words")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= threshold, F.lit(False))))
 

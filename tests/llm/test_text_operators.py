@@ -102,6 +102,15 @@ def test_rule_counts(frame, texts):
             len(lines) - len(set(lines)), len(repeated)), row.doc_id
 
 
+def test_every_trusted_text_counts(spark):
+    # Each made-up text has words of its own; the first 20 are trusted.
+    texts = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(60))) for i in range(40)],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id long, quality int")
+    for row in quality_rules.with_quality(texts, labels).collect():
+        assert (row.log_ratio > 0) == (row.doc_id < 20), row.doc_id
+
+
 def test_quality_tells_trusted_from_other_texts(spark):
     rng = random.Random(3)
     good, bad = ([f"{kind}{i}" for i in range(50)] for kind in ("good", "bad"))
