@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.documents import document_json, prune_document, without_keys
+from reviewlake.functions.documents import as_document, document_json, prune_document, without_keys
 from reviewlake.functions.prune import URL_PATTERN, Rule
 from reviewlake.operators import clean as C
 from reviewlake.operators.latest import keep_first
@@ -27,9 +27,10 @@ def _with_diff(pulls: DataFrame, details: DataFrame) -> DataFrame:
     """PRs with the detail of the same run, if one landed, as the key ``diff``."""
     one = keep_first(details, PULL_KEYS, ["_pos", "id"]).select(*PULL_KEYS, F.col("doc").alias("detail"))
     own = F.map_keys("doc")
-    diff = F.to_variant_object(without_keys(prune_document(F.col("detail"), DIFF_RULE), own))
+    diff = F.to_variant_object(without_keys(prune_document(as_document(F.col("detail")), DIFF_RULE), own))
     whole = F.map_concat(F.map_filter("doc", lambda key, _: key != "diff"), F.create_map(F.lit("diff"), diff))
     return (pulls.withColumn("_pull_number", F.col("number")).join(one, PULL_KEYS, "left")
+            .withColumn("doc", as_document(F.col("doc")))
             .withColumn("doc", F.when(F.col("detail").isNotNull(), whole).otherwise(F.col("doc"))).drop("detail"))
 
 
@@ -38,7 +39,10 @@ def stored_documents(land: Landed) -> DataFrame:
     ``id``, ``_run`` and ``body``, the document as JSON."""
     stored, parts = stored_entities(land, clean=False), []
     for kind in ENTITY_KINDS:
-        rows = _with_diff(stored.pulls, stored.details) if kind == "pull" else stored.of(kind)
+        # As a map each value has a copy of all names in its response, so rows
+        # travel as they came and become maps after the last shuffle.
+        rows = (_with_diff(stored.pulls, stored.details) if kind == "pull"
+                else stored.of(kind).withColumn("doc", as_document(F.col("doc"))))
         doc = prune_document(F.col("doc"), RULES[kind]())
         parts.append(rows.select(F.lit(kind).alias("collection"), "_org", "id", "_run", document_json(doc).alias("body")))
     result = parts[0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.documents import as_document, as_items
+from reviewlake.functions.documents import as_items
 from reviewlake.sources.landed import Landed
 
 SAVED = "_org string, _run bigint, _repo string, _pull_number bigint, _page int, body string"
@@ -24,15 +24,15 @@ def read_responses(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def response_items(responses: DataFrame) -> DataFrame:
     """The items of saved responses: context, ``_pos`` in the response, the
-    fields of ``READ`` and the whole item as ``doc``.  Items that aren't
-    objects or have no id are left out, as are bodies that aren't JSON, which
-    ``unreadable_responses`` lists."""
+    fields of ``READ`` and the whole item as the variant ``doc``.  Items that
+    aren't objects or have no id are left out, as are bodies that aren't JSON,
+    which ``unreadable_responses`` lists."""
     body = F.try_parse_json("body")
     context = [c for c in responses.columns if c != "body"]
     return (responses.select(*context, F.posexplode(F.coalesce(as_items(body), F.array(body))).alias("_pos", "item"))
-            .select(*context, "_pos", as_document(F.col("item")).alias("doc"),
+            .select(*context, "_pos", F.col("item").alias("doc"),
                     *(F.try_variant_get("item", f"$.{name}", kind).alias(name) for name, kind in READ.items()))
-            .where(F.col("doc").isNotNull() & F.col("id").isNotNull()))
+            .where(F.col("id").isNotNull()))
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
