@@ -12,6 +12,7 @@ is a leftover of a stopped run and is written anew."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,7 @@ class VersionedStore:
         table = None
         for held in sorted(r[0] for r in parts.select("held").distinct().collect()):
             rows = self.spark.read.parquet(self._folder(kind, held)).join(
-                parts.where(F.col("held") == held).select("part"), "part", "left_semi")
+                F.broadcast(parts.where(F.col("held") == held).select("part")), "part", "left_semi")
             table = rows if table is None else table.unionByName(rows, allowMissingColumns=True)
         return None if table is None else table.drop("__added")
 
@@ -95,17 +96,23 @@ class VersionedStore:
             news = new.withColumn("__added", F.lit(True))
             written = news
         else:
-            # Only parts that the crawl has rows for are read.
-            touched = current.join(incoming.select("part").distinct(), "part", "left_semi")
+            # Both are used several times, and a crawl takes long to put together.
+            new = new.persist(StorageLevel.DISK_ONLY)
+            # Only parts that the crawl has rows for are read.  Names of parts
+            # are few: each is a folder.
+            touched = current.join(F.broadcast(new.select("part").distinct()), "part", "left_semi")
             old = touched.select("part", "_org", "id", content(touched).alias("__old"))
             news = (new.join(old, ["part", "_org", "id"], "left")
                     .where(F.col("__old").isNull() | (F.col("__old") != F.col("__content")))
-                    .withColumn("__added", F.col("__old").isNull()).drop("__old"))
-            kept = (touched.join(news.select("part").distinct(), "part", "left_semi")
+                    .withColumn("__added", F.col("__old").isNull()).drop("__old").persist(StorageLevel.DISK_ONLY))
+            kept = (touched.join(F.broadcast(news.select("part").distinct()), "part", "left_semi")
                     .join(news.select("part", "_org", "id"), ["part", "_org", "id"], "left_anti"))
             written = news.unionByName(kept, allowMissingColumns=True)
         path = self._folder(kind, version)
         (written.drop("__content").repartition("part").write.mode("overwrite").partitionBy("part").parquet(path))
+        if current is not None:
+            news.unpersist()
+            new.unpersist()
         empty = self.spark.createDataFrame([], COMMIT)
         rows = self.spark.read.schema(written.drop("__content").schema).parquet(path)
         changes = rows.groupBy("_org", "part").agg(

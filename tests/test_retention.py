@@ -53,6 +53,25 @@ def test_other_organizations_are_left_alone(spark, tmp_path):
     assert store.read_table("member", 2).count() == 81
 
 
+def test_a_crawl_is_put_together_once(spark, tmp_path):
+    """Members are made up for the test."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    none = spark.createDataFrame([], "_org string, id bigint, _run bigint")
+    rows = spark.createDataFrame([("a", i, 1, "x") for i in range(40)], "_org string, id bigint, _run bigint, login string")
+    store = VersionedStore(spark, str(tmp_path), parts=4)
+    store.apply(Entities(rows, none, none, none, none, none), 1)
+    later = rows.withColumn("login", F.lit("y")).mapInArrow(counted, rows.schema)
+    store.apply(Entities(later, none, none, none, none, none), 2)
+    assert read.value == 40
+    assert {r.login for r in store.read_table("member", 2).collect()} == {"y"}
+
+
 def test_erased_accounts(spark, roots, tmp_path, monkeypatch):
     monkeypatch.setattr(J, "new_output_dir", lambda _, label: str(tmp_path / label))
     removed = J.erase_accounts(spark, roots["sf0.01"])
