@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,6 +47,19 @@ def test_packed_sequences(frame):
         assert end <= 2048 and end & (end - 1) == 0  # full, or a power of two
 
 
+def test_segmentation_leaves_no_words_in_the_workers(frame):
+    """Later tasks of other operators run in the same Python workers."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(piece_segmentation.shared_vocabulary(model)._words)]})
+
+    piece_segmentation.encode_pieces(frame).collect()
+    assert {r.words for r in frame.mapInArrow(kept, "words long").collect()} == {0}
+
+
 def test_words_apart_encode_like_the_text():
     with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
@@ -79,14 +93,16 @@ def test_token_files(spark, tmp_path, block):
     assert got == [(i, sum(lengths[:i]) + i, n) for i, n in enumerate(lengths)]
 
 
-def test_every_document_has_one_count(spark, tmp_path):
+@pytest.mark.parametrize(("packed", "compression"), [(False, "none"), (True, "gzip")])
+def test_every_document_has_one_count(spark, tmp_path, packed, compression):
     # Made up for the test; the first text is cut into chunks to encode it.
     texts = [(7, "some words, " * 6000), (3, "short"), (3, "short"), (None, "no id"), (5, None), (9, "")]
     with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
         vocabulary = piece_segmentation.Vocabulary(f.read())
     path = os.path.join(tmp_path, "named")
     df = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
-    token_files.write_token_files(piece_segmentation.encode_pieces(df, join_parts=True), path, id_column="doc_id")
+    pieces = piece_segmentation.encode_pieces(df, join_parts=True, packed=packed)
+    token_files.write_token_files(pieces, path, id_column="doc_id", compression=compression)
     got = [(r.doc_id, r.tokens) for r in token_files.count_named_documents(spark, path).collect()]
     want = [(i, len(vocabulary.encode([text or ""])[0]) // 4) for i, text in texts]
     assert sorted(got, key=str) == sorted(want, key=str)
