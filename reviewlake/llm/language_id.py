@@ -146,9 +146,10 @@ def _blocks(offsets: np.ndarray):
 def _count_letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Letters a-z of each text."""
     counts = np.zeros(len(offsets) - 1, np.int64)
-    filled = np.flatnonzero(np.diff(offsets) > 0)
-    if len(filled):
-        counts[filled] = np.add.reduceat(((data >= 97) & (data <= 122)), offsets[filled], dtype=np.int64)
+    for start, end, first, last in _blocks(offsets):
+        inside = np.clip(offsets[first:last + 1], start, end) - start
+        filled, block = np.flatnonzero(np.diff(inside) > 0), data[start:end]
+        counts[first + filled] += np.add.reduceat((block >= 97) & (block <= 122), inside[filled], dtype=np.int64)
     return counts
 
 

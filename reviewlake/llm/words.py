@@ -8,7 +8,9 @@ import numpy as np
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
-_BLOCK_BYTES = 1 << 22
+# Bytes that are hashed at once; bounds a task's memory, which is about fifty
+# times as much.
+_BLOCK_BYTES = 1 << 19
 
 _random = np.random.default_rng(20_240_607)
 _BYTE = _random.integers(0, 2**64, 256, np.uint64)
@@ -67,16 +69,28 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.bincount(np.concatenate(texts), minlength=len(offsets) - 1)
 
 
+def _together(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first, last + 1) of neighbouring whole texts of ``_BLOCK_BYTES`` at
+    most; a longer text is alone."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _BLOCK_BYTES, "right")) - 1)
+        yield first, last
+        first = last
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """The distinct hashes of each text's runs of ``size`` words, sorted.  A
     text with fewer words has one run; without words, none."""
-    hashes, counts = word_hashes(data, offsets)
     weight = powers(size + 1)[1:]
-    end = 0
-    for count in counts.tolist():
-        words, end = hashes[end:end + count], end + count
-        length = min(size, count)
-        runs = np.full(max(0, count - length + 1) if count else 0, length, np.uint64)
-        for i in range(length):
-            runs += words[i:i + len(runs)] * weight[i]
-        yield np.unique(mix(runs))
+    for first, last in _together(offsets):
+        start = offsets[first]
+        hashes, counts = word_hashes(data[start:offsets[last]], offsets[first:last + 1] - start)
+        end = 0
+        for count in counts.tolist():
+            words, end = hashes[end:end + count], end + count
+            length = min(size, count)
+            runs = np.full(max(0, count - length + 1) if count else 0, length, np.uint64)
+            for i in range(length):
+                runs += words[i:i + len(runs)] * weight[i]
+            yield np.unique(mix(runs))

@@ -4,6 +4,7 @@ that include odd ones."""
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,8 @@ import pyarrow as pa
 import pytest
 
 from reviewlake.llm import personal_data, quality_rules, repeated_text, shingle_join
+from reviewlake.llm.columns import utf8
+from reviewlake.llm.words import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,6 +59,17 @@ def test_linked_texts(frame, texts, words, percent):
     assert got == {i: (len(sets[i]), smallest[i]) for i in sets}
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = ["", "One two three", *(f"{i} " + "some words and more " * 100 for i in range(6000)), "", "x " * 400_000]
+    data, offsets = utf8(pa.array(texts))
+    tracemalloc.start()
+    sizes = [len(s) for s in shingle_sets(data, offsets, 4)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [0, 1, *[5] * 6000, 0, 1]
+    assert peak < 8 * len(data)
+
+
 def test_tight_group_over_several_tiles(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE_SETS", 7)
     base = [f"w{i}" for i in range(80)]

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reviewlake.llm import chat_format, packing, piece_segmentation, token_files, top_k
-from reviewlake.llm.word_tokens import WordTokens, tokenizer_path
+from reviewlake.llm.word_tokens import WordTokens, tokenizer_path, word_tokens
 
 # Made up for the test: odd white space, marks, other scripts, long words.
 TEXTS = [None, "", " \n", "It's  The\tEND.", "a\x01b \x01 \x1c c", "éÉ ñ 漢字かな ΣΑΣ é", "x" * 6000,
@@ -47,6 +47,19 @@ def test_packed_sequences(frame):
         assert end <= 2048 and end & (end - 1) == 0  # full, or a power of two
 
 
+def test_packing_leaves_no_words_in_the_workers(frame):
+    """Later tasks of other operators run in the same Python workers."""
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(word_tokens(definition)._ids)]})
+
+    packing.pack_documents(frame).collect()
+    assert {r.words for r in frame.mapInArrow(kept, "words long").collect()} == {0}
+
+
 def test_segmentation_leaves_no_words_in_the_workers(frame):
     """Later tasks of other operators run in the same Python workers."""
     with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
