@@ -104,8 +104,9 @@ class RepeatedStrings:
         self.length = length
 
     def _texts(self, table: pa.Table):
-        for doc, text in zip(table.column(self.id).to_pylist(), table.column(self.text).to_pylist(), strict=True):
-            yield self.EDGE if doc is None else doc, np.frombuffer((text or "").encode(), np.uint8)
+        # One text at a time: a group's texts are large together.
+        for doc, text in zip(table.column(self.id).to_pylist(), table.column(self.text), strict=True):
+            yield self.EDGE if doc is None else doc, np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
     def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(data) < self.length:
