@@ -126,8 +126,8 @@ def pack_documents(df: DataFrame, id_column: str = "doc_id", text: str = "text",
         try:
             for batch in batches:
                 key_type = batch.column(key).type
-                for doc_id, content in zip(batch.column(key), batch.column(source), strict=True):
-                    ids = words.encode((content.as_py() or "").encode()) + end
+                for doc_id, ids in zip(batch.column(key), words.encode_all(batch.column(source)), strict=True):
+                    ids += end
                     tokens = len(ids) // 4
                     documents[number] = (doc_id.as_py(), tokens, ids, 0)
                     if full := packer.add(number, tokens):

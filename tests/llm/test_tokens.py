@@ -1,5 +1,6 @@
 """Token ids, packing, pieces, token files and top-k against plain versions."""
 
+import itertools
 import os
 import random
 
@@ -9,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reviewlake.llm import chat_format, packing, piece_segmentation, token_files, top_k
+from reviewlake.llm import word_tokens as word_tokens_module
 from reviewlake.llm.word_tokens import WordTokens, tokenizer_path, word_tokens
 
 # Made up for the test: odd white space, marks, other scripts, long words.
@@ -82,6 +84,31 @@ def test_words_apart_encode_like_the_text():
             text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("size", [1, 100, 1 << 20])
+@pytest.mark.parametrize("suffix", [True, False])
+def test_texts_encode_together_like_each_alone(monkeypatch, size, suffix):
+    monkeypatch.setattr(word_tokens_module, "SEGMENT_BYTES", size)
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    words, plain = WordTokens(definition), Tokenizer.from_str(definition)
+    if not suffix:  # as for a vocabulary that doesn't tell which tokens end a word
+        words._bare = None
+    texts = ["left out", *TEXTS, "Straße. señor, e\u0301t\u0301. ÷ a÷b ÿ., ×. naïve\u0301 ,. don't. x", None]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(pa.array(texts).slice(1))]
+    assert got == [plain.encode(text or "", add_special_tokens=False).ids for text in texts[1:]]
+
+
+def test_words_are_encoded_together_and_without_marks(monkeypatch):
+    """A call for each text and a mark for each word take more time than the words."""
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = WordTokens(f.read())
+    encoded, results = words._encoded, []
+    monkeypatch.setattr(words, "_encoded", lambda *args: results.append(encoded(*args)) or results[-1])
+    texts = ["".join(letters) for letters in itertools.product("abcdefgé", repeat=4)]
+    ids = sum(map(len, words.encode_all(pa.array(texts)))) // 4
+    assert len(results) <= 2 and sum(map(len, results)) < ids + 10
+
+
 def test_chunks_encode_like_the_whole_text(frame):
     with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
         vocabulary = piece_segmentation.Vocabulary(f.read())
